@@ -13,9 +13,12 @@ counts; a later build without ``force`` finds it and leaves the tables alone.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import pathlib
 import threading
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +66,10 @@ TABLE_SCHEMAS = {
         "fecha_min date, fecha_max date, tiendas array"
     ),
     "quarantine": "source_file string, line_no bigint, value string, motivo string",
+    "tickets": (
+        "fecha date, id_tienda int, id_transaccion string, id_cliente bigint, "
+        "cantidad bigint, categorias array"
+    ),
 }
 # Element types of the array columns above.
 ARRAY_TYPES = {"array": "array<int>"}
@@ -70,7 +77,12 @@ ARRAY_TYPES = {"array": "array<int>"}
 # The large ticket-grain tables are partitioned by store so that the
 # dashboard's store filter prunes whole folders; rows inside are sorted by
 # date so Parquet row-group statistics skip dates outside a range.
-PARTITIONED_BY_STORE = {"lines", "por_tx", "canastas", "por_categoria"}
+PARTITIONED_BY_STORE = {"lines", "por_tx", "canastas", "por_categoria", "tickets"}
+
+# Written besides the published tables: the build's quarantine of unreadable
+# lines, and tickets with both basket size and basket, which the in-range
+# client metrics and the recommender read without joining two tables.
+EXTRA_TABLES = ["quarantine", "tickets"]
 
 INPUT_TABLES = ["ticket_text", "product_catalog", "category_names"]
 
@@ -107,6 +119,10 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*[F.col(n).cast(t).alias(n) for n, t in _schema_columns(name)])
 
+    def read_any(self, name: str) -> DataFrame:
+        """A table written here with the schema it was written with."""
+        return self.spark.read.parquet(self.path(name))
+
     def write(self, name: str, df: DataFrame) -> None:
         writer_df = df
         if name in PARTITIONED_BY_STORE:
@@ -117,13 +133,25 @@ class Warehouse:
             writer_df.write.mode("overwrite").parquet(self.path(name))
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this library's source, part of the warehouse key: tables
+    written by other code are never read as current."""
+    h = hashlib.sha256()
+    pkg = pathlib.Path(__file__).resolve().parent.parent
+    for f in sorted(pkg.rglob("*.py")):
+        h.update(str(f.relative_to(pkg)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def warehouse_for(
     spark: SparkSession, data_dir: str, extra_key: str = "", root: str | None = None
 ) -> Warehouse:
     base = root or f"{work_root(spark)}/warehouse"
     key = fs.fingerprint(spark, [table_path(data_dir, t) for t in INPUT_TABLES])
     suffix = f"-{extra_key}" if extra_key else ""
-    return Warehouse(spark, f"{base}/v{LAYOUT_VERSION}-{key}{suffix}")
+    return Warehouse(spark, f"{base}/v{LAYOUT_VERSION}-{code_version()}-{key}{suffix}")
 
 
 def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
@@ -136,11 +164,13 @@ def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
         for name in TABLE_ORDER:
             wh.write(name, plans[name])
         wh.write("quarantine", p.parse_rejects(units))
+        wh.write("tickets", tickets_df.select(*[n for n, _ in _schema_columns("tickets")]))
     finally:
         tickets_df.unpersist()
         units.unpersist()
     counts = {name: wh.read(name).count() for name in TABLE_ORDER}
-    counts["quarantine"] = wh.read("quarantine").count()
+    for name in EXTRA_TABLES:
+        counts[name] = wh.read(name).count()
     fs.write_text(spark, wh.marker, json.dumps(counts, sort_keys=True))
     return counts
 
