@@ -57,12 +57,14 @@ def train_rules_remapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules_ops.train_rules(rules_ops.multi_category_baskets(remapped))
 
 
+def sample_from(wh: Warehouse, k: int = SAMPLE_BASKETS, seed: int = 42) -> DataFrame:
+    canastas = wh.read("canastas").select("id_transaccion", "fecha", "id_tienda", "id_cliente", "categorias")
+    return exact_sample(canastas, k, ["id_transaccion"], seed)
+
+
 def sample_baskets(spark: SparkSession, data_dir: str, k: int = SAMPLE_BASKETS, seed: int = 42) -> DataFrame:
     """Exactly min(k, tickets) baskets drawn uniformly, reproducible by seed."""
-    canastas = _wh(spark, data_dir).read("canastas").select(
-        "id_transaccion", "fecha", "id_tienda", "id_cliente", "categorias"
-    )
-    return exact_sample(canastas, k, ["id_transaccion"], seed)
+    return sample_from(_wh(spark, data_dir), k, seed)
 
 
 def train_rules_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,10 @@ def _fit_segmentation(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def ensure_segmentation(spark: SparkSession, data_dir: str, force: bool = False) -> Warehouse:
-    wh = _wh(spark, data_dir)
+    return ensure_segmentation_on(spark, _wh(spark, data_dir), force)
+
+
+def ensure_segmentation_on(spark: SparkSession, wh: Warehouse, force: bool = False) -> Warehouse:
     with _model_lock:
         if force or not fs.exists(spark, wh.path("models/_SEGMENTATION_SUCCESS")):
             fs.remove_own(spark, wh.path("models/_SEGMENTATION_SUCCESS"))
@@ -165,3 +170,78 @@ def sample_scatter(spark: SparkSession, data_dir: str, k: int = SCATTER_POINTS,
     """Exactly min(k, clients) segmented clients with their projection."""
     assigned = _assignment(spark, data_dir).select(*seg.KEYS, "cluster_id", "pc1", "pc2")
     return exact_sample(assigned, k, seg.KEYS, seed)
+
+
+# --- training entry points ----------------------------------------------------
+
+
+def train_models_on(spark: SparkSession, wh: Warehouse, force: bool = False) -> DataFrame:
+    """Fit segmentation and sampled rules over a warehouse and save them.
+
+    The segmentation must succeed (too few clients raise). A rule model that
+    cannot be trained (under 100 multi-category baskets) is recorded in the
+    summary instead of failing the job.
+    """
+    ensure_segmentation_on(spark, wh, force)
+    assignment = wh.read_any("segmentacion_clientes")
+    por_cliente = wh.read("por_cliente")
+    seg.cluster_profiles(assignment.select(*seg.KEYS, "cluster_id"), por_cliente).write.mode(
+        "overwrite"
+    ).parquet(wh.path("models/cluster_profiles"))
+    exact_sample(assignment.select(*seg.KEYS, "cluster_id", "pc1", "pc2"), SCATTER_POINTS, seg.KEYS).write.mode(
+        "overwrite"
+    ).parquet(wh.path("models/scatter"))
+
+    sample = rules_ops.multi_category_baskets(sample_from(wh))
+    sample.write.mode("overwrite").parquet(wh.path("models/rule_baskets"))
+    baskets = spark.read.parquet(wh.path("models/rule_baskets"))
+    rules = rules_ops.train_rules(baskets)
+    rules.write.mode("overwrite").parquet(wh.path("models/rules"))
+    rules = spark.read.parquet(wh.path("models/rules"))
+    rules_ops.rules_by_antecedent(rules).write.mode("overwrite").parquet(wh.path("models/rules_by_antecedent"))
+    meta = rules_ops.rules_meta(rules, baskets)
+    meta.write.mode("overwrite").parquet(wh.path("models/rules_meta"))
+    clients = seg.complete_clients(por_cliente).count()
+    m = spark.read.parquet(wh.path("models/rules_meta")).first()
+    n_canastas = int(m["n_canastas"])
+    summary = [(clients, seg.N_CLUSTERS, n_canastas, int(m["n_reglas"]), n_canastas >= rules_ops.MIN_BASKETS)]
+    return spark.createDataFrame(
+        summary, "n_clientes bigint, n_clusters int, n_canastas bigint, n_reglas bigint, recomendador_ok boolean"
+    )
+
+
+def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the segmentation and the sampled rules; summary row."""
+    return train_models_on(spark, _wh(spark, data_dir))
+
+
+def regenerate_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forced rebuild of every table, then retraining; the run summary."""
+    from basketry.plans.build import build_aggregates, warehouse_for
+
+    wh = warehouse_for(spark, data_dir)
+    build_aggregates(spark, data_dir, force=True, warehouse=wh)
+    train_models_on(spark, wh, force=True)
+    return wh.read("meta")
+
+
+def segmentation_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster profiles, scatter sample and model summary in one response:
+    one row per part with its rows as JSON."""
+    wh = ensure_segmentation(spark, data_dir)
+    assignment = wh.read_any("segmentacion_clientes")
+    por_cliente = wh.read("por_cliente")
+    parts = {
+        "perfiles": seg.cluster_profiles(assignment.select(*seg.KEYS, "cluster_id"), por_cliente),
+        "scatter": exact_sample(assignment.select(*seg.KEYS, "cluster_id", "pc1", "pc2"), SCATTER_POINTS, seg.KEYS),
+        "resumen": assignment.agg(
+            F.count(F.lit(1)).alias("n_clientes"), F.lit(seg.N_CLUSTERS).alias("n_clusters")
+        ),
+    }
+    out = None
+    for i, (name, df) in enumerate(parts.items()):
+        row = df.agg(
+            F.count(F.lit(1)).alias("filas"), F.to_json(F.collect_list(F.struct(*df.columns))).alias("datos")
+        ).select(F.lit(i + 1).alias("orden"), F.lit(name).alias("seccion"), "filas", "datos")
+        out = row if out is None else out.unionByName(row)
+    return out
