@@ -20,8 +20,13 @@ WHITESPACE_CLASS = (
     r"\t\n\u000b\f\r \u001c-\u001f\u0085\u00a0\u1680\u2000-\u200a"
     r"\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_SPACE = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 _SPACE_RUN = f"[{WHITESPACE_CLASS}]+"
+# The same white space as a plain set of characters, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
 DIGITS_PATTERN = r"^[0-9]+$"
@@ -46,13 +51,18 @@ def _decimal_digit_table() -> tuple[str, str]:
 
 def strip(col: Column | str) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.trim(_c(col), F.lit(WHITESPACE_CHARS))
 
 
 def ascii_digits(col: Column | str) -> Column:
-    """Rewrite decimal digits of any script (fullwidth, Arabic-Indic, ...) as 0-9."""
+    """Rewrite decimal digits of any script (fullwidth, Arabic-Indic, ...) as 0-9.
+
+    Only text with a non-ASCII character can hold such digits, so plain
+    ASCII text skips the translation.
+    """
     src, dst = _decimal_digit_table()
-    return F.translate(_c(col), src, dst)
+    c = _c(col)
+    return F.when(c.rlike("[^\\x00-\\x7f]"), F.translate(c, src, dst)).otherwise(c)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -65,6 +75,12 @@ def split_tokens(col: Column | str) -> Column:
     return F.filter(F.split(strip(col), _SPACE_RUN, -1), lambda t: t != F.lit(""))
 
 
+def raw_tokens(col: Column | str) -> Column:
+    """Tokens of an already stripped field; may hold one empty string when
+    the field is empty (callers drop tokens that are not digits anyway)."""
+    return F.split(_c(col), _SPACE_RUN, -1)
+
+
 def parse_int(col: Column | str, type_name: str) -> Column:
     """Trimmed optional sign plus decimal digits of any script, as an integer.
 
@@ -93,6 +109,22 @@ def digit_tokens(tokens: Column) -> Column:
     return F.filter(values, lambda v: v.isNotNull())
 
 
+def int_from_ascii(s: Column, type_name: str) -> Column:
+    """Like :func:`parse_int` for text already stripped with ASCII digits."""
+    return F.when(s.rlike(SIGNED_INT_PATTERN), s.try_cast(type_name))
+
+
+def date_from_ascii(s: Column) -> Column:
+    """Like :func:`parse_date` for text already stripped with ASCII digits."""
+    return F.when(s.rlike(DATE_SHAPE_PATTERN), F.try_to_date(s, "y-M-d"))
+
+
+def values_of_ascii_digit_tokens(tokens: Column) -> Column:
+    """Like :func:`digit_tokens` for tokens already written with ASCII digits."""
+    values = F.transform(tokens, lambda t: F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint")))
+    return F.filter(values, lambda v: v.isNotNull())
+
+
 def is_digit_token(token: Column) -> Column:
     """True when every character of the token is a decimal digit."""
     return ascii_digits(token).rlike(DIGITS_PATTERN)

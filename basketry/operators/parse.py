@@ -44,34 +44,49 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Parse every non-blank distinct line and name the first failing check.
 
-    Returns source_file, line_no, value, fecha, id_tienda, id_cliente, items
-    and motivo (NULL when the line is a readable ticket).
+    Returns source_file, line_no, value, fecha, id_tienda, id_cliente,
+    _tokens (the item field's tokens, digits in ASCII) and motivo (NULL when
+    the line is a readable ticket).
+
+    The work is staged in successive projections (strip and normalise the
+    digits of the whole line once, split once, then type each field) so that
+    no step is evaluated twice for a row.
     """
     lines = dedupe_lines(raw)
-    stripped = text.strip(F.col("value"))
-    fields = text.split_fields(stripped)
-    fecha = text.parse_date(F.get(fields, 0))
-    tienda = text.parse_int(F.get(fields, 1), "int")
-    cliente = text.parse_int(F.get(fields, 2), "bigint")
-    items = text.digit_tokens(text.split_tokens(F.get(fields, 3)))
+    stage1 = lines.select(
+        "source_file", "line_no", "value", text.ascii_digits(text.strip(F.col("value"))).alias("_norm")
+    ).where(F.col("_norm") != F.lit(""))
+    stage2 = stage1.select(
+        "source_file", "line_no", "value", text.split_fields(F.col("_norm")).alias("_f")
+    )
+    stage3 = stage2.select(
+        "source_file",
+        "line_no",
+        "value",
+        F.size("_f").alias("_nf"),
+        text.strip(F.get(F.col("_f"), 0)).alias("_f1"),
+        text.strip(F.get(F.col("_f"), 1)).alias("_f2"),
+        text.strip(F.get(F.col("_f"), 2)).alias("_f3"),
+        text.raw_tokens(text.strip(F.get(F.col("_f"), 3))).alias("_tokens"),
+    )
+    stage4 = stage3.select(
+        "source_file",
+        "line_no",
+        "value",
+        "_nf",
+        text.date_from_ascii(F.col("_f1")).alias("fecha"),
+        text.int_from_ascii(F.col("_f2"), "int").alias("id_tienda"),
+        text.int_from_ascii(F.col("_f3"), "bigint").alias("id_cliente"),
+        "_tokens",
+    )
     motivo = (
-        F.when(F.size(fields) < 4, F.lit("few_fields"))
-        .when(fecha.isNull(), F.lit("bad_date"))
-        .when(tienda.isNull(), F.lit("bad_store"))
-        .when(cliente.isNull(), F.lit("bad_client"))
+        F.when(F.col("_nf") < 4, F.lit("few_fields"))
+        .when(F.col("fecha").isNull(), F.lit("bad_date"))
+        .when(F.col("id_tienda").isNull(), F.lit("bad_store"))
+        .when(F.col("id_cliente").isNull(), F.lit("bad_client"))
     )
-    return (
-        lines.where(stripped != F.lit(""))
-        .select(
-            "source_file",
-            "line_no",
-            "value",
-            fecha.alias("fecha"),
-            tienda.alias("id_tienda"),
-            cliente.alias("id_cliente"),
-            items.alias("items"),
-            motivo.alias("motivo"),
-        )
+    return stage4.select(
+        "source_file", "line_no", "value", "fecha", "id_tienda", "id_cliente", "_tokens", motivo.alias("motivo")
     )
 
 
@@ -92,5 +107,5 @@ def parse_ticket_lines(raw: DataFrame) -> DataFrame:
         "fecha",
         "id_tienda",
         "id_cliente",
-        "items",
+        text.values_of_ascii_digit_tokens(F.col("_tokens")).alias("items"),
     )

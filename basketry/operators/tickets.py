@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions import text
 from basketry.functions.calendar import weekday_name
 from basketry.operators.catalog import category_in_range
 from basketry.operators.joins import broadcast_if_small
@@ -35,14 +36,19 @@ def resolve_units(
     """One row per kept unit: source_file, line_no, fecha, id_tienda,
     id_cliente, id_categoria.
 
-    ``tickets`` holds parsed tickets with an ``items`` array; ``sku_map`` maps
+    ``tickets`` holds parsed tickets with the ``_tokens`` of their item field
+    (digits already in ASCII); tokens that are not all digits or do not fit
+    BIGINT are no items. ``sku_map`` maps
     id_producto to id_categoria. An item of a category-id store is kept when
     it lies in 1..50; an item of another store becomes its SKU's category, or
     itself when unmapped and within 1..50; other items are dropped.
     """
-    units = tickets.select(
-        *TICKET_KEY, *TICKET_COLUMNS, F.explode("items").alias("item")
-    )
+    tokens = tickets.select(*TICKET_KEY, *TICKET_COLUMNS, F.explode("_tokens").alias("_tok"))
+    units = tokens.select(
+        *TICKET_KEY,
+        *TICKET_COLUMNS,
+        F.when(F.col("_tok").rlike(text.DIGITS_PATTERN), F.col("_tok").try_cast("bigint")).alias("item"),
+    ).where(F.col("item").isNotNull())
     lookup = sku_map.select(
         F.col("id_producto").alias("_sku"), F.col("id_categoria").alias("_sku_cat")
     )
