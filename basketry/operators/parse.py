@@ -34,11 +34,14 @@ TICKET_KEY = ["source_file", "line_no"]
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); copies of a row are identical.
 
-    Hash-partitions by the ticket key first and then drops exact copies
+    Hash-partitions by the ticket key first and then keeps one value per key
     inside each partition, so the result carries a partitioning on
-    (source_file, line_no) that later per-ticket groupings reuse.
+    (source_file, line_no) that later per-ticket groupings reuse. The value
+    comes out of an aggregate on purpose: filters on the parsed line then
+    stay after the shuffle, where the work is spread over all partitions,
+    instead of being pushed into the scan and parsed twice.
     """
-    return raw.repartition(*TICKET_KEY).dropDuplicates()
+    return raw.repartition(*TICKET_KEY).groupBy(*TICKET_KEY).agg(F.max("value").alias("value"))
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:

@@ -157,6 +157,11 @@ def warehouse_for(
 def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
     spark = p.spark
     fs.remove_own(spark, wh.marker)
+    # Parsed lines are kept once: units and the quarantine both read them,
+    # and filters on the parse outcome then work on stored rows instead of
+    # repeating the parse.
+    classified = p.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    p.classified = classified
     units = p.units.persist(StorageLevel.MEMORY_AND_DISK)
     tickets_df = tickets_ops.tickets_with_baskets(units).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -168,6 +173,7 @@ def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
     finally:
         tickets_df.unpersist()
         units.unpersist()
+        classified.unpersist()
     counts = {name: wh.read(name).count() for name in TABLE_ORDER}
     for name in EXTRA_TABLES:
         counts[name] = wh.read(name).count()
