@@ -379,3 +379,171 @@ ASSIGN_CLUSTERS = f"""SELECT id_tienda, id_cliente,
   least(d0, d1, d2, d3) AS distancia2
 FROM (SELECT id_tienda, id_cliente, {', '.join(f'{d} AS d{i}' for i, d in enumerate(_D2))}
       FROM ({STANDARDIZE_FEATURES}) zz) dd"""
+
+
+# --- upload validation ----------------------------------------------------------
+
+_BASE = "(VALUES (102), (103), (107), (110)) b(id)"
+
+_UPLOADS = f"""WITH files AS (SELECT DISTINCT source_file FROM ticket_text),
+registered AS (
+  SELECT id FROM {_BASE}
+  UNION SELECT id_tienda FROM store_registry
+  WHERE CAST(id_tienda AS VARCHAR) || '_Tran.csv' IN (SELECT source_file FROM files)),
+stripped_up AS (SELECT *, {_strip('value')} AS t FROM upload_lines),
+nonblank AS (
+  SELECT upload_id, line_no, value, t, received_at,
+         row_number() OVER (PARTITION BY upload_id ORDER BY line_no) AS n
+  FROM stripped_up WHERE t <> ''),
+hdr AS (SELECT upload_id, max(target_store) AS target_store, min(received_at) AS received_at
+        FROM upload_lines GROUP BY upload_id),
+tvals AS (
+  SELECT upload_id, CASE WHEN len(string_split(t, '|')) >= 2 AND regexp_full_match({_norm("string_split(t, '|')[2]")}, '[+-]?[0-9]+')
+                         THEN TRY_CAST({_norm("string_split(t, '|')[2]")} AS BIGINT) END AS s
+  FROM nonblank),
+tagg AS (SELECT upload_id, count(*) AS n_lines,
+                list_sort(list_distinct(list(s) FILTER (WHERE s IS NOT NULL))) AS tl
+         FROM tvals GROUP BY upload_id),
+inf AS (SELECT h.upload_id, h.target_store, h.received_at, coalesce(a.n_lines, 0) AS n_lines,
+               coalesce(a.tl, CAST([] AS BIGINT[])) AS tl
+        FROM hdr h LEFT JOIN tagg a USING (upload_id)),
+inferred AS (
+  SELECT upload_id, target_store, received_at, n_lines,
+    CASE WHEN target_store IS NOT NULL AND target_store NOT IN (SELECT id FROM registered) THEN 'store_not_registered'
+         WHEN n_lines = 0 THEN 'empty_file'
+         WHEN target_store IS NOT NULL THEN 'ok'
+         WHEN len(tl) = 0 THEN 'no_store'
+         WHEN len(tl) > 1 THEN 'several_stores'
+         WHEN tl[1] NOT IN (SELECT id FROM registered) THEN 'store_not_registered'
+         ELSE 'ok' END AS estado,
+    CAST(coalesce(target_store, CASE WHEN len(tl) = 1 THEN tl[1] END) AS INTEGER) AS tienda,
+    CASE WHEN target_store IS NOT NULL THEN CAST([] AS INTEGER[]) ELSE CAST(tl AS INTEGER[]) END AS tiendas
+  FROM inf),
+vlines AS (
+  SELECT l.upload_id, l.line_no, l.n, l.value, i.tienda AS e, lower(l.t) AS low, string_split(l.value, '|') AS p
+  FROM nonblank l JOIN inferred i USING (upload_id) WHERE i.estado = 'ok'),
+vfields AS (
+  SELECT *, len(p) AS nf, {_norm('p[1]')} AS f1, {_norm('p[2]')} AS f2, {_norm('p[3]')} AS f3,
+         list_transform(list_filter(regexp_split_to_array(coalesce({_strip('p[4]')}, ''), '{_WS}+'), lambda x: x <> ''),
+                        lambda x: {_digits('x')}) AS toks
+  FROM vlines),
+codes AS (
+  SELECT upload_id, CAST(line_no AS INTEGER) AS line_no, CAST(n AS INTEGER) AS n,
+    CASE WHEN starts_with(low, 'fecha|') OR contains(low, 'tienda|cliente') THEN ['header']
+         WHEN nf < 4 THEN ['few_fields']
+         ELSE list_filter([
+           CASE WHEN nf > 4 THEN 'many_fields' END,
+           CASE WHEN NOT regexp_full_match(f1, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  OR try_strptime(f1, '%Y-%m-%d') IS NULL THEN 'bad_date' END,
+           CASE WHEN NOT regexp_full_match(f2, '[+-]?[0-9]+') THEN 'store_not_numeric'
+                WHEN TRY_CAST(f2 AS BIGINT) IS NULL OR TRY_CAST(f2 AS BIGINT) <> e THEN 'wrong_store' END,
+           CASE WHEN NOT regexp_full_match(f3, '[+-]?[0-9]+') THEN 'client_not_numeric'
+                WHEN starts_with(f3, '-') OR regexp_full_match(regexp_replace(f3, '^[+-]', ''), '0+')
+                THEN 'client_not_positive' END,
+           CASE WHEN len(toks) = 0 THEN 'no_items' END,
+           CASE WHEN len(list_filter(toks, lambda x: NOT regexp_full_match(x, '[0-9]+'))) > 0 THEN 'item_not_numeric' END,
+           CASE WHEN e = 102 AND len(list_filter(toks, lambda x: regexp_full_match(x, '[0-9]+')
+                  AND coalesce(TRY_CAST(x AS BIGINT) NOT BETWEEN 1 AND 50, true))) > 0
+                THEN 'category_out_of_range' END
+         ], lambda x: x IS NOT NULL) END AS errores
+  FROM vfields),
+walk AS (
+  SELECT *, len(errores) AS k,
+         sum(len(errores)) OVER (PARTITION BY upload_id ORDER BY n ROWS UNBOUNDED PRECEDING) - len(errores) AS before
+  FROM codes),
+per AS (
+  SELECT upload_id, sum(CASE WHEN before < 15 AND k = 0 THEN 1 ELSE 0 END) AS validas,
+         sum(CASE WHEN before < 15 THEN k ELSE 0 END) AS listed, count(*) AS totales
+  FROM walk GROUP BY upload_id),
+rep AS (
+  SELECT i.upload_id, i.tienda, i.estado, i.target_store, i.n_lines, i.received_at,
+         coalesce(p.validas, 0) AS validas, coalesce(p.listed, 0) AS listed, coalesce(p.totales, 0) AS totales,
+         CASE WHEN i.estado = 'ok' AND p.validas * 1.0 / p.totales < 0.95 THEN 1 ELSE 0 END AS low,
+         CASE WHEN coalesce(p.listed, 0) >= 15 THEN 1 ELSE 0 END AS capped
+  FROM inferred i LEFT JOIN per p USING (upload_id)),
+report AS (
+  SELECT upload_id, tienda,
+    CASE WHEN estado <> 'ok' THEN false ELSE listed + capped + low = 0 AND validas >= 1 END AS ok,
+    CAST(CASE WHEN estado <> 'ok' THEN 0 ELSE validas END AS BIGINT) AS lineas_validas,
+    CAST(CASE WHEN estado = 'empty_file' OR (estado = 'store_not_registered' AND target_store IS NOT NULL) THEN 0
+              WHEN estado <> 'ok' THEN n_lines ELSE totales END AS BIGINT) AS lineas_totales,
+    CAST(CASE WHEN estado <> 'ok' THEN 1 ELSE listed + capped + low END AS BIGINT) AS n_errores,
+    estado, listed, low, received_at
+  FROM rep),
+line_entries AS (
+  SELECT w.upload_id, w.n, w.before, unnest(w.errores) AS codigo, unnest(generate_series(1, len(w.errores))) AS i
+  FROM walk w WHERE w.before < 15 AND w.k > 0),
+errs AS (
+  SELECT r.upload_id, CAST(e.before + e.i + r.low AS INTEGER) AS pos, e.codigo, CAST(e.n AS INTEGER) AS linea
+  FROM line_entries e JOIN report r USING (upload_id) WHERE NOT r.ok
+  UNION ALL SELECT upload_id, CAST(listed + 1 + low AS INTEGER), 'more_omitted', CAST(NULL AS INTEGER)
+  FROM report WHERE NOT ok AND estado = 'ok' AND listed >= 15
+  UNION ALL SELECT upload_id, 1, 'low_valid_ratio', CAST(NULL AS INTEGER) FROM report WHERE NOT ok AND low = 1
+  UNION ALL SELECT upload_id, 1, estado, CAST(NULL AS INTEGER) FROM report WHERE estado <> 'ok'),
+accepted AS (
+  SELECT l.upload_id, r.tienda, CAST(l.line_no AS INTEGER) AS line_no, l.received_at, l.t AS linea
+  FROM nonblank l JOIN report r USING (upload_id) WHERE r.ok)
+"""
+
+INFER_STORE = _UPLOADS + "SELECT upload_id, tienda, estado, tiendas FROM inferred"
+VALIDATE_LINES = _UPLOADS + "SELECT upload_id, line_no, n, errores FROM codes"
+VALIDATION_REPORT = _UPLOADS + """
+SELECT upload_id, tienda, ok, lineas_validas, lineas_totales, n_errores FROM report"""
+VALIDATION_ERROR_LIST = _UPLOADS + "SELECT upload_id, pos, codigo, linea FROM errs"
+ACCEPTED_LINES = _UPLOADS + "SELECT * FROM accepted"
+QUARANTINE_LINES = _UPLOADS + """
+SELECT l.upload_id, CAST(l.line_no AS INTEGER) AS line_no, l.value, e.codigo AS motivo,
+       coalesce(c.errores, CAST([] AS VARCHAR[])) AS errores
+FROM nonblank l JOIN report r USING (upload_id)
+LEFT JOIN (SELECT upload_id, codigo FROM errs WHERE pos = 1) e USING (upload_id)
+LEFT JOIN codes c ON c.upload_id = l.upload_id AND c.line_no = l.line_no
+WHERE NOT r.ok"""
+APPEND_STORE_LINES = _UPLOADS + """,
+last AS (SELECT source_file, max(line_no) AS last_no FROM ticket_text GROUP BY source_file),
+app AS (SELECT CAST(tienda AS VARCHAR) || '_Tran.csv' AS source_file, upload_id, line_no, received_at, linea FROM accepted)
+SELECT a.source_file,
+       CAST(coalesce(l.last_no, 0) + row_number() OVER (PARTITION BY a.source_file ORDER BY a.received_at, a.upload_id, a.line_no) AS BIGINT) AS line_no,
+       a.linea AS value, a.upload_id
+FROM app a LEFT JOIN last l USING (source_file)"""
+INGEST_STORE_UPLOAD = _UPLOADS + """
+SELECT upload_id, tienda, ok, lineas_validas, lineas_totales, n_errores,
+       CAST(CASE WHEN ok THEN lineas_validas ELSE 0 END AS BIGINT) AS agregadas
+FROM report"""
+
+# --- store administration ---------------------------------------------------------
+
+_STORE_FILES = "WITH files AS (SELECT DISTINCT source_file FROM ticket_text)"
+
+LIST_STORES = _STORE_FILES + f""",
+s AS (SELECT CAST(id AS INTEGER) AS id_tienda, 'Tienda ' || CAST(id AS VARCHAR) AS nombre, true AS es_base FROM {_BASE}
+      UNION ALL
+      SELECT id_tienda, coalesce(nombre, 'Tienda ' || CAST(id_tienda AS VARCHAR)), false FROM store_registry
+      WHERE CAST(id_tienda AS VARCHAR) || '_Tran.csv' IN (SELECT source_file FROM files))
+SELECT CAST(row_number() OVER (ORDER BY es_base DESC, id_tienda) AS INTEGER) AS orden, id_tienda, nombre, es_base FROM s"""
+
+PRUNE_REGISTRY = _STORE_FILES + """
+SELECT id_tienda, nombre FROM store_registry
+WHERE CAST(id_tienda AS VARCHAR) || '_Tran.csv' IN (SELECT source_file FROM files)"""
+
+REGISTER_STORES = _STORE_FILES + f""",
+c AS (SELECT r.request_id, r.id_tienda, coalesce({_strip('r.nombre')}, '') AS name,
+             r.id_tienda IN (SELECT id_tienda FROM store_registry) AS registered,
+             CAST(r.id_tienda AS VARCHAR) || '_Tran.csv' IN (SELECT source_file FROM files) AS has_file,
+             r.id_tienda IN (102, 103, 107, 110) AS is_base
+      FROM store_requests r WHERE r.action = 'create'),
+j AS (SELECT *, CASE WHEN registered AND NOT has_file THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+        CASE WHEN id_tienda <= 0 THEN 'id_not_positive' END,
+        CASE WHEN is_base THEN 'base_store' END,
+        CASE WHEN registered AND has_file THEN 'already_registered'
+             WHEN has_file AND NOT registered AND NOT is_base THEN 'file_exists' END,
+        CASE WHEN name = '' THEN 'empty_name' END,
+        CASE WHEN length(name) > 80 THEN 'name_too_long' END], lambda x: x IS NOT NULL) END AS errores
+      FROM c)
+SELECT request_id, id_tienda, len(errores) = 0 AS ok, errores, CASE WHEN len(errores) = 0 THEN name END AS nombre_final FROM j"""
+
+REMOVE_STORES = """
+SELECT request_id, id_tienda,
+  NOT (id_tienda IN (102, 103, 107, 110) OR id_tienda NOT IN (SELECT id_tienda FROM store_registry)) AS ok,
+  CASE WHEN id_tienda IN (102, 103, 107, 110) THEN 'base_protected'
+       WHEN id_tienda NOT IN (SELECT id_tienda FROM store_registry) THEN 'not_registered' END AS error
+FROM store_requests WHERE action = 'delete'"""

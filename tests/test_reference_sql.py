@@ -62,3 +62,27 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+from basketry.plans import ingest, stores  # noqa: E402
+
+UPLOAD_CASES = {
+    "infer_store": (ingest.infer_store, reference_sql.INFER_STORE),
+    "validate_lines": (ingest.validate_lines, reference_sql.VALIDATE_LINES),
+    "validation_report": (ingest.validation_report, reference_sql.VALIDATION_REPORT),
+    "validation_error_list": (ingest.validation_error_list, reference_sql.VALIDATION_ERROR_LIST),
+    "accepted_lines": (ingest.accepted_lines, reference_sql.ACCEPTED_LINES),
+    "quarantine_lines": (ingest.quarantine_lines, reference_sql.QUARANTINE_LINES),
+    "append_store_lines": (ingest.append_store_lines, reference_sql.APPEND_STORE_LINES),
+    "ingest_store_upload": (ingest.ingest_store_upload, reference_sql.INGEST_STORE_UPLOAD),
+    "list_stores": (stores.list_stores, reference_sql.LIST_STORES),
+    "prune_registry": (stores.prune_registry, reference_sql.PRUNE_REGISTRY),
+    "register_stores": (stores.register_stores, reference_sql.REGISTER_STORES),
+    "remove_stores": (stores.remove_stores, reference_sql.REMOVE_STORES),
+}
+
+
+@pytest.mark.parametrize("name", sorted(UPLOAD_CASES))
+def test_upload_and_store_jobs_match_reference_sql(spark, medium_dir, name):
+    job, sql = UPLOAD_CASES[name]
+    assert_same_rows(job(spark, medium_dir), medium_dir, sql)
