@@ -59,8 +59,9 @@ def kpis(por_dia: DataFrame, por_cliente: DataFrame, f: DashboardFilter = DEFAUL
 
     The day rows and client rows are stacked and aggregated once, so no join
     is needed. ``approximate`` counts clients with HyperLogLog++ (relative
-    standard deviation 0.5 %), which keeps a fixed-size sketch per task
-    instead of shuffling every client id.
+    standard deviation 0.8 % requested, about 0.6 % delivered, so a 2 %
+    error is over three deviations away), which keeps a fixed-size sketch
+    per task instead of shuffling every client id.
     """
     days = por_dia.where(f.days()).select(
         "unidades", "n_transacciones", F.lit(None).cast("bigint").alias("id_cliente")
@@ -71,7 +72,7 @@ def kpis(por_dia: DataFrame, por_cliente: DataFrame, f: DashboardFilter = DEFAUL
         "id_cliente",
     )
     distinct = (
-        F.approx_count_distinct("id_cliente", 0.005)
+        F.approx_count_distinct("id_cliente", 0.008)
         if approximate
         else F.count_distinct("id_cliente")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import aggregates, tickets
+from basketry.operators import aggregates
 from basketry.plans import build
 from basketry.plans.pipeline import pipeline
 
@@ -51,8 +51,8 @@ def ticket_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per (ticket, category)."""
-    return tickets.ticket_category_units(pipeline(spark, data_dir).units)
+    """Units per (ticket, category), as written by the build."""
+    return _table(spark, data_dir, "ticket_category_units")
 
 
 def por_tx(spark: SparkSession, data_dir: str) -> DataFrame:

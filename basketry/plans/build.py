@@ -70,6 +70,7 @@ TABLE_SCHEMAS = {
         "fecha date, id_tienda int, id_transaccion string, id_cliente bigint, "
         "cantidad bigint, categorias array"
     ),
+    "ticket_category_units": "id_transaccion string, id_categoria int, unidades bigint",
 }
 # Element types of the array columns above.
 ARRAY_TYPES = {"array": "array<int>"}
@@ -80,9 +81,10 @@ ARRAY_TYPES = {"array": "array<int>"}
 PARTITIONED_BY_STORE = {"lines", "por_tx", "canastas", "por_categoria", "tickets"}
 
 # Written besides the published tables: the build's quarantine of unreadable
-# lines, and tickets with both basket size and basket, which the in-range
-# client metrics and the recommender read without joining two tables.
-EXTRA_TABLES = ["quarantine", "tickets"]
+# lines; tickets with both basket size and basket, which the in-range client
+# metrics read without joining two tables; and the units per ticket and
+# category, grouped from the persisted units without another shuffle.
+EXTRA_TABLES = ["quarantine", "tickets", "ticket_category_units"]
 
 INPUT_TABLES = ["ticket_text", "product_catalog", "category_names"]
 
@@ -170,6 +172,7 @@ def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
             wh.write(name, plans[name])
         wh.write("quarantine", p.parse_rejects(units))
         wh.write("tickets", tickets_df.select(*[n for n, _ in _schema_columns("tickets")]))
+        wh.write("ticket_category_units", tickets_ops.ticket_category_units(units))
     finally:
         tickets_df.unpersist()
         units.unpersist()

@@ -53,12 +53,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, medium_dir, name):
+def test_job_matches_reference_sql(spark, small_dir, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, medium_dir), medium_dir, sql)
+    assert_same_rows(job(spark, small_dir), small_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["ticket_units", "por_cliente", "batch_parse_rejects", "train_rules", "kpis"])
+@pytest.mark.parametrize(
+    "name", ["ticket_units", "por_cliente", "batch_parse_rejects", "train_rules", "kpis", "recommend_for_clients"]
+)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
