@@ -11,6 +11,7 @@ tables, so running a job twice gives the same result.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,53 @@ class UploadChecks:
         self.accepted = v.accepted_lines(self.uploads, self.report)
 
 
-def _checks(spark: SparkSession, data_dir: str) -> UploadChecks:
-    return UploadChecks(spark, data_dir)
+class StoredChecks:
+    """The validation results of a data folder, computed once and stored in
+    the ingest folder; later jobs read the stored tables.
+
+    Each stage reads the stored output of the stage before it, so no part
+    of the chain is computed twice.
+    """
+
+    TABLES = ("inferred", "checked", "report", "errors", "accepted")
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self.uploads = tables.upload_lines(spark, data_dir)
+        self.ticket_text = tables.ticket_text(spark, data_dir)
+        folder = f"{ingest_folder(spark, data_dir)}/checks"
+        marker = f"{folder}/_CHECKS_SUCCESS"
+
+        def stored(name: str, df: DataFrame | None) -> DataFrame:
+            if df is not None:
+                df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            return spark.read.parquet(f"{folder}/{name}")
+
+        with _checks_lock:
+            build = not fs.exists(spark, marker)
+            if build:
+                files = v.stores_with_file(self.ticket_text)
+                registered = v.registered_stores(spark, tables.store_registry(spark, data_dir), files)
+            self.inferred = stored("inferred", v.infer_store(self.uploads, registered) if build else None)
+            self.checked = stored(
+                "checked", v.validate_lines(self.uploads, self.inferred) if build else None
+            )
+            self.report = stored(
+                "report", v.validation_report(self.inferred, self.checked) if build else None
+            )
+            self.errors = stored(
+                "errors", v.validation_error_list(self.inferred, self.checked, self.report) if build else None
+            )
+            self.accepted = stored("accepted", v.accepted_lines(self.uploads, self.report) if build else None)
+            if build:
+                fs.write_text(spark, marker, "ok")
+
+
+_checks_lock = threading.Lock()
+
+
+def _checks(spark: SparkSession, data_dir: str) -> StoredChecks:
+    return StoredChecks(spark, data_dir)
 
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> str:

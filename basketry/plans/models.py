@@ -44,8 +44,14 @@ def category_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules over every multi-category basket."""
-    return rules_ops.train_rules(_baskets(spark, data_dir))
+    """Rules over every multi-category basket, mined once per warehouse and
+    stored; the recommenders and summaries read the stored rules."""
+    wh = _wh(spark, data_dir)
+    path = wh.path("models/rules_full")
+    with _model_lock:
+        if not fs.exists(spark, f"{path}/_SUCCESS"):
+            rules_ops.train_rules(_baskets(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*rules_ops.RULE_COLUMNS)
 
 
 def train_rules_remapped(spark: SparkSession, data_dir: str) -> DataFrame:
