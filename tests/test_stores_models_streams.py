@@ -23,7 +23,10 @@ def registry_setup(spark):
     registry = spark.createDataFrame([(111, "Norte"), (118, "Centro"), (140, None)], "id_tienda int, nombre string")
     files = spark.createDataFrame([("111_Tran.csv",), ("140_Tran.csv",), ("131_Tran.csv",), ("102_Tran.csv",)],
                                   "source_file string")
-    t = lambda d: dt.datetime(2024, 7, d)
+
+    def t(day):
+        return dt.datetime(2024, 7, day)
+
     requests = spark.createDataFrame(
         [
             (1, t(1), "create", 150, "  Plaza  "),
