@@ -192,3 +192,25 @@ def test_dedup_drops_redelivered_content(spark, small_dir):
     distinct_content = {(r.tienda, r.n_lines, r.h1, r.h2) for r in prints}
     assert kept.select("upload_id").distinct().count() == len(distinct_content)
     assert kept.exceptAll(accepted.select(*kept.columns)).count() == 0
+
+
+def test_reprocess_adds_one_ticket_per_appended_line_with_units(spark, small_dir):
+    from basketry.operators import parse, tickets
+    from basketry.plans.pipeline import pipeline
+
+    before = batch.meta_summary(spark, small_dir).first()
+    after = ingest.reprocess_with_uploads(spark, small_dir).first()
+    appended = ingest.append_store_lines(spark, small_dir).select("source_file", "line_no", "value")
+    p = pipeline(spark, small_dir, raw=appended)
+    with_units = tickets.tickets_with_baskets(p.units).count()
+    assert after.total_transacciones - before.total_transacciones == with_units
+    assert parse.parse_ticket_lines(appended).count() >= with_units
+
+
+def test_regenerate_twice_gives_the_same_tables(spark, small_dir):
+    first = models.regenerate_all(spark, small_dir).first()
+    lines_first = batch.ticket_units(spark, small_dir).count()
+    second = models.regenerate_all(spark, small_dir).first()
+    assert first == second
+    assert batch.ticket_units(spark, small_dir).count() == lines_first
+    assert batch.build_aggregates(spark, small_dir).where("tabla = 'lines'").first().filas == lines_first
