@@ -334,6 +334,18 @@ rules AS (SELECT * FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY antecedent ORDER BY lift DESC, confidence DESC, consequent) AS INTEGER) AS rango
   FROM kept) WHERE rango <= 25)"""
 
+# The same rules after looking the categories of SKU-store baskets up once
+# more as SKUs (values outside 1..50 dropped, duplicates merged).
+_REMAPPED = """, rb AS (
+  SELECT t.id_transaccion, t.id_tienda, x.c FROM tickets t, unnest(t.categorias) AS x(c)),
+rm AS (
+  SELECT rb.id_transaccion,
+         CASE WHEN rb.id_tienda = 102 THEN rb.c ELSE coalesce(m.id_categoria, rb.c) END AS c
+  FROM rb LEFT JOIN sku_map m ON rb.id_tienda <> 102 AND m.id_producto = rb.c),
+remapped AS (
+  SELECT id_transaccion, list_sort(list_distinct(list(c))) AS categorias FROM rm
+  WHERE c BETWEEN 1 AND 50 GROUP BY id_transaccion)"""
+
 COOCCURRENCE_PAIRS = _UNITS + _BASKETS + " SELECT CAST(a AS INTEGER) AS a, CAST(b AS INTEGER) AS b, n_ab FROM pairs"
 
 CATEGORY_BASKET_COUNTS = _UNITS + _BASKETS + """
@@ -547,3 +559,8 @@ SELECT request_id, id_tienda,
   CASE WHEN id_tienda IN (102, 103, 107, 110) THEN 'base_protected'
        WHEN id_tienda NOT IN (SELECT id_tienda FROM store_registry) THEN 'not_registered' END AS error
 FROM store_requests WHERE action = 'delete'"""
+
+TRAIN_RULES_REMAPPED = _UNITS + _REMAPPED + _RULES.replace(
+    "b AS (SELECT * FROM tickets WHERE len(categorias) >= 2)",
+    "b AS (SELECT * FROM remapped WHERE len(categorias) >= 2)",
+) + " SELECT * FROM rules"

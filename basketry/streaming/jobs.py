@@ -36,6 +36,18 @@ def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_root(spark)}/streams/{name}-{code_version()}-{key}"
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep large streaming state on disk (RocksDB) unless the session has
+    already chosen a state store other than the in-memory default."""
+    current = spark.conf.get(STATE_STORE_KEY, None) or ""
+    if current == "" or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -131,10 +143,7 @@ def run_incremental_por_dia(spark: SparkSession, data_dir: str, lines: DataFrame
 def incremental_por_dia(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table kept current from the streamed store-file lines."""
     folder = stream_folder(spark, data_dir, "por_dia")
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    use_rocksdb_state_store(spark)
     run_incremental_por_dia(spark, data_dir, stream_source(spark, data_dir, "ticket_text"),
                             f"{folder}/state", f"{folder}/_checkpoint")
     latest = VersionedState(spark, f"{folder}/state").latest()

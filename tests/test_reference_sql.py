@@ -44,6 +44,7 @@ CASES = {
     "cooccurrence_pairs": (models.cooccurrence_pairs, reference_sql.COOCCURRENCE_PAIRS),
     "category_basket_counts": (models.category_basket_counts, reference_sql.CATEGORY_BASKET_COUNTS),
     "train_rules": (models.train_rules, reference_sql.TRAIN_RULES),
+    "train_rules_remapped": (models.train_rules_remapped, reference_sql.TRAIN_RULES_REMAPPED),
     "rules_meta": (models.rules_meta, reference_sql.RULES_META),
     "recommend_for_clients": (models.recommend_for_clients, reference_sql.RECOMMEND_FOR_CLIENTS),
     "recommend_for_categories": (models.recommend_for_categories, reference_sql.RECOMMEND_FOR_CATEGORIES),
