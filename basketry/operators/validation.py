@@ -65,12 +65,12 @@ def infer_store(uploads: DataFrame, registered: DataFrame) -> DataFrame:
     )
     fields = text.split_fields(text.strip(F.col("value")))
     store_val = F.when(F.size(fields) >= 2, text.parse_int(F.get(fields, 1), "bigint"))
-    per_upload = _non_blank(uploads).groupBy("upload_id").agg(
+    line_stats = _non_blank(uploads).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sort_array(F.collect_set(store_val)).alias("t"),
     )
     reg = broadcast_if_small(registered.select(F.col("id_tienda").alias("_reg")))
-    joined = header.join(per_upload, "upload_id", "left")
+    joined = header.join(line_stats, "upload_id", "left")
     candidate = F.coalesce(F.col("target_store").cast("bigint"), F.when(F.size("t") == 1, F.col("t")[0]))
     joined = joined.withColumn("_cand", candidate).join(
         reg, F.col("_cand") == F.col("_reg"), "left"
@@ -150,9 +150,19 @@ def line_errors(expected_store: Column) -> Column:
     )
 
 
+def per_upload(df: DataFrame) -> DataFrame:
+    """A table with one row per upload, broadcast when its size allows.
+
+    Joining line rows with such a table by a shuffle would send every line
+    of a very large upload to one task; broadcasting the per-upload side
+    keeps the line rows where they are.
+    """
+    return broadcast_if_small(df)
+
+
 def validate_lines(uploads: DataFrame, inferred: DataFrame) -> DataFrame:
     """Per non-blank line of uploads with estado 'ok': upload_id, line_no, n, errores."""
-    ok = inferred.where(F.col("estado") == "ok").select("upload_id", "tienda")
+    ok = per_upload(inferred.where(F.col("estado") == "ok").select("upload_id", "tienda"))
     lines = ranked_lines(uploads).join(ok, "upload_id")
     return lines.select(
         "upload_id",
@@ -179,12 +189,12 @@ def _walk(checked: DataFrame) -> DataFrame:
 def validation_report(inferred: DataFrame, checked: DataFrame) -> DataFrame:
     """upload_id, tienda, ok, lineas_validas, lineas_totales, n_errores."""
     walked = _walk(checked)
-    per_upload = walked.groupBy("upload_id").agg(
+    walk_stats = walked.groupBy("upload_id").agg(
         F.sum(F.when(F.col("seen") & (F.col("_k") == 0), 1).otherwise(0)).alias("validas"),
         F.sum(F.when(F.col("seen"), F.col("_k")).otherwise(0)).alias("listed"),
         F.count(F.lit(1)).alias("totales"),
     )
-    rep = inferred.join(per_upload, "upload_id", "left")
+    rep = inferred.join(walk_stats, "upload_id", "left")
     file_level = F.col("estado") != "ok"
     listed = F.coalesce(F.col("listed"), F.lit(0))
     capped = listed >= MAX_REPORTED_ERRORS
@@ -210,9 +220,9 @@ def validation_report(inferred: DataFrame, checked: DataFrame) -> DataFrame:
 
 def validation_error_list(inferred: DataFrame, checked: DataFrame, report: DataFrame) -> DataFrame:
     """The capped, ordered error list: upload_id, pos, codigo, linea."""
-    refused = report.where(~F.col("ok")).select("upload_id")
+    refused = per_upload(report.where(~F.col("ok")).select("upload_id"))
     walked = _walk(checked).join(refused, "upload_id", "left_semi")
-    shift = report.select(
+    shift = per_upload(report.select(
         "upload_id",
         F.coalesce(
             F.try_divide(F.col("lineas_validas").cast("double"), F.col("lineas_totales").cast("double"))
@@ -221,7 +231,7 @@ def validation_error_list(inferred: DataFrame, checked: DataFrame, report: DataF
         )
         .cast("int")
         .alias("_shift"),
-    )
+    ))
     line_entries = (
         walked.where(F.col("seen") & (F.col("_k") > 0))
         .select("upload_id", "n", "before", F.posexplode("errores").alias("i", "codigo"))
@@ -256,8 +266,8 @@ def validation_error_list(inferred: DataFrame, checked: DataFrame, report: DataF
 
 def quarantine_lines(uploads: DataFrame, checked: DataFrame, report: DataFrame, errors: DataFrame) -> DataFrame:
     """Every non-blank line of refused uploads with the upload's first reason."""
-    refused = report.where(~F.col("ok")).select("upload_id")
-    first = errors.where(F.col("pos") == 1).select("upload_id", F.col("codigo").alias("motivo"))
+    refused = per_upload(report.where(~F.col("ok")).select("upload_id"))
+    first = per_upload(errors.where(F.col("pos") == 1).select("upload_id", F.col("codigo").alias("motivo")))
     codes = checked.select("upload_id", "line_no", "errores")
     lines = _non_blank(uploads).join(refused, "upload_id", "left_semi")
     return (
@@ -275,7 +285,7 @@ def quarantine_lines(uploads: DataFrame, checked: DataFrame, report: DataFrame,
 
 def accepted_lines(uploads: DataFrame, report: DataFrame) -> DataFrame:
     """Trimmed non-blank lines of accepted uploads."""
-    ok = report.where(F.col("ok")).select("upload_id", "tienda")
+    ok = per_upload(report.where(F.col("ok")).select("upload_id", "tienda"))
     return (
         _non_blank(uploads)
         .join(ok, "upload_id")
@@ -300,15 +310,15 @@ def append_positions(accepted: DataFrame, ticket_text: DataFrame) -> DataFrame:
     ranked = running_total(
         accepted.withColumn("_one", F.lit(1)), UPLOAD_KEY, "line_no", "_one", "_k"
     ).drop("_one")
-    per_upload = accepted.groupBy("upload_id", "tienda").agg(
+    uploads_lines = accepted.groupBy("upload_id", "tienda").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("received_at").alias("_at")
     ).withColumn("source_file", store_file_name(F.col("tienda")))
     w = Window.partitionBy("source_file").orderBy("_at", "upload_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_upload.select(
+    offsets = uploads_lines.select(
         "upload_id", "source_file", F.coalesce(F.sum("_lines").over(w), F.lit(0)).alias("_before")
     )
     last = ticket_text.groupBy("source_file").agg(F.max("line_no").alias("_last"))
-    offsets = offsets.join(last, "source_file", "left")
+    offsets = per_upload(offsets.join(last, "source_file", "left"))
     return ranked.join(offsets, "upload_id").select(
         "source_file",
         (F.coalesce(F.col("_last"), F.lit(0)) + F.col("_before") + F.col("_k")).cast("bigint").alias("line_no"),
