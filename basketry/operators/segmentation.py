@@ -73,14 +73,15 @@ def _vectors(z: DataFrame) -> DataFrame:
 def fit_kmeans(z: DataFrame, k: int = N_CLUSTERS, first_seed: int = FIRST_SEED, restarts: int = RESTARTS):
     """The k-means model with the lowest training cost over ``restarts`` seeds.
 
-    Each run iterates to convergence (tolerance 0), so its assignment is a
-    fixed point of Lloyd's algorithm.
+    Each run iterates until no centre moves by more than 1e-9 (or 100
+    iterations), so its assignment is a fixed point of Lloyd's algorithm up
+    to that tolerance. The training vectors are persisted for the restarts.
     """
     data = _vectors(z).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         best = None
         for seed in range(first_seed, first_seed + restarts):
-            model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(data)
+            model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(data)
             cost = model.summary.trainingCost
             if best is None or cost < best[0] - 1e-9:
                 best = (cost, model)
