@@ -214,3 +214,23 @@ def test_regenerate_twice_gives_the_same_tables(spark, small_dir):
     assert first == second
     assert batch.ticket_units(spark, small_dir).count() == lines_first
     assert batch.build_aggregates(spark, small_dir).where("tabla = 'lines'").first().filas == lines_first
+
+
+def test_incremental_por_dia_counts_a_row_delivered_in_two_batches_once(spark, small_dir, tmp_path):
+    # Made-up store-file lines; line 3 arrives again in the second file.
+    landing = tmp_path / "lines"
+    landing.mkdir()
+    rows1 = [("102_Tran.csv", 1, "2023-01-02|102|7|5 5"), ("102_Tran.csv", 2, "2023-01-02|102|8|6"),
+             ("102_Tran.csv", 3, "2023-01-03|102|7|9")]
+    rows2 = [("102_Tran.csv", 3, "2023-01-03|102|7|9"), ("102_Tran.csv", 4, "2022-11-20|102|9|1 2")]
+    schema = pa.schema([("source_file", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
+    for i, rows in enumerate([rows1, rows2]):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c) for c in cols], schema=schema), landing / f"part-{i}.parquet")
+    spark_schema = spark.createDataFrame([], "source_file string, line_no bigint, value string").schema
+    src = landing_source(spark, str(landing), spark_schema)
+    state_root, cp = str(tmp_path / "state"), str(tmp_path / "cp")
+    streams.run_incremental_por_dia(spark, small_dir, src, state_root, cp)
+    got = {(r.fecha.isoformat(), r.id_tienda): (r.unidades, r.n_transacciones)
+           for r in VersionedState(spark, state_root).latest().collect()}
+    assert got == {("2023-01-02", 102): (3, 2), ("2023-01-03", 102): (1, 1), ("2022-11-20", 102): (2, 1)}
