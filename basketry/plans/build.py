@@ -17,6 +17,7 @@ import hashlib
 import json
 import pathlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -90,6 +91,9 @@ INPUT_TABLES = ["ticket_text", "product_catalog", "category_names"]
 
 _build_lock = threading.Lock()
 
+# Table writes submitted at the same time once the shared inputs are stored.
+PARALLEL_WRITES = 4
+
 
 def _schema_columns(name: str) -> list[tuple[str, str]]:
     cols = []
@@ -168,11 +172,17 @@ def _run_build(p: TicketPipeline, wh: Warehouse) -> dict[str, int]:
     tickets_df = tickets_ops.tickets_with_baskets(units).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plans = build_tables(p, units, tickets_df)
-        for name in TABLE_ORDER:
-            wh.write(name, plans[name])
-        wh.write("quarantine", p.parse_rejects(units))
-        wh.write("tickets", tickets_df.select(*[n for n, _ in _schema_columns("tickets")]))
-        wh.write("ticket_category_units", tickets_ops.ticket_category_units(units))
+        plans["quarantine"] = p.parse_rejects(units)
+        plans["tickets"] = tickets_df.select(*[n for n, _ in _schema_columns("tickets")])
+        plans["ticket_category_units"] = tickets_ops.ticket_category_units(units)
+        # These two writes fill the persisted units and tickets; every other
+        # table reads only those, so the remaining writes are independent
+        # jobs and are submitted side by side to keep all cores busy.
+        for name in ("lines", "tickets"):
+            wh.write(name, plans.pop(name))
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            for job in [pool.submit(wh.write, name, df) for name, df in plans.items()]:
+                job.result()
     finally:
         tickets_df.unpersist()
         units.unpersist()
