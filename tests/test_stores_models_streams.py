@@ -20,6 +20,7 @@ REQ_SCHEMA = "request_id bigint, requested_at timestamp, action string, id_tiend
 
 @pytest.fixture(scope="module")
 def registry_setup(spark):
+    # Made-up registry, store files and create/delete requests.
     registry = spark.createDataFrame([(111, "Norte"), (118, "Centro"), (140, None)], "id_tienda int, nombre string")
     files = spark.createDataFrame([("111_Tran.csv",), ("140_Tran.csv",), ("131_Tran.csv",), ("102_Tran.csv",)],
                                   "source_file string")

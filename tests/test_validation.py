@@ -12,7 +12,8 @@ UPLOAD_SCHEMA = (
     "upload_id bigint, file_name string, target_store int, received_at timestamp, line_no int, value string"
 )
 
-# Sample upload files (store 111 is a registered custom store).
+# Small example upload files with known faults (store 111 is a registered
+# custom store); the contents are test data, not real tickets.
 FILES = {
     1: ("111_valido_ejemplo.csv", 111, [
         "2013-01-15|111|5001|21 5 189", "2013-01-16|111|5002|395", "2013-01-17|111|5003|126 39 10",
