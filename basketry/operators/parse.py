@@ -88,9 +88,14 @@ def classify_lines(raw: DataFrame) -> DataFrame:
         .when(F.col("id_tienda").isNull(), F.lit("bad_store"))
         .when(F.col("id_cliente").isNull(), F.lit("bad_client"))
     )
-    return stage4.select(
+    parsed = stage4.select(
         "source_file", "line_no", "value", "fecha", "id_tienda", "id_cliente", "_tokens", motivo.alias("motivo")
     )
+    # A filter on the outcome (motivo) would be pushed below these
+    # projections with the whole parse substituted into it, so every line
+    # would be parsed twice. Filters are not pushed through a generator:
+    # a one-row inline() keeps them above the parse.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def ticket_id(source_file: Column | str = "source_file", line_no: Column | str = "line_no") -> Column:
