@@ -65,7 +65,7 @@ class StoredChecks:
                 df.write.mode("overwrite").parquet(f"{folder}/{name}")
             return spark.read.parquet(f"{folder}/{name}")
 
-        with _checks_lock:
+        with _upload_checks_lock:
             build = not fs.exists(spark, marker)
             if build:
                 files = v.stores_with_file(self.ticket_text)
@@ -85,10 +85,10 @@ class StoredChecks:
                 fs.write_text(spark, marker, "ok")
 
 
-_checks_lock = threading.Lock()
+_upload_checks_lock = threading.Lock()
 
 
-def _checks(spark: SparkSession, data_dir: str) -> StoredChecks:
+def _upload_checks(spark: SparkSession, data_dir: str) -> StoredChecks:
     return StoredChecks(spark, data_dir)
 
 
@@ -102,25 +102,25 @@ def ingest_folder(spark: SparkSession, data_dir: str) -> str:
 
 def infer_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store of each upload, or the reason it is refused before line checks."""
-    return _checks(spark, data_dir).inferred.select("upload_id", "tienda", "estado", "tiendas")
+    return _upload_checks(spark, data_dir).inferred.select("upload_id", "tienda", "estado", "tiendas")
 
 
 def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error codes of every non-blank line of uploads whose store is known."""
-    return _checks(spark, data_dir).checked.select("upload_id", "line_no", "n", "errores")
+    return _upload_checks(spark, data_dir).checked.select("upload_id", "line_no", "n", "errores")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks(spark, data_dir).report
+    return _upload_checks(spark, data_dir).report
 
 
 def validation_error_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks(spark, data_dir).errors
+    return _upload_checks(spark, data_dir).errors
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of refused uploads; written to the ingest quarantine table."""
-    c = _checks(spark, data_dir)
+    c = _upload_checks(spark, data_dir)
     q = v.quarantine_lines(c.uploads, c.checked, c.report, c.errors)
     path = f"{ingest_folder(spark, data_dir)}/quarantine"
     q.write.mode("overwrite").parquet(path)
@@ -128,13 +128,13 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks(spark, data_dir).accepted
+    return _upload_checks(spark, data_dir).accepted
 
 
 def append_store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines numbered after their store file's last line, appended
     to the store data (the ``appended`` table, partitioned by file)."""
-    c = _checks(spark, data_dir)
+    c = _upload_checks(spark, data_dir)
     rows = v.append_positions(c.accepted, c.ticket_text)
     path = f"{ingest_folder(spark, data_dir)}/appended"
     rows.write.mode("overwrite").partitionBy("source_file").parquet(path)
@@ -149,7 +149,7 @@ def appended_per_upload(appended: DataFrame) -> DataFrame:
 def ingest_store_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every upload, append accepted ones, quarantine refused ones,
     keep the capped error lists; one summary row per upload."""
-    c = _checks(spark, data_dir)
+    c = _upload_checks(spark, data_dir)
     folder = ingest_folder(spark, data_dir)
     c.errors.write.mode("overwrite").parquet(f"{folder}/errors")
     quarantine_lines(spark, data_dir)
