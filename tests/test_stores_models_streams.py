@@ -235,3 +235,42 @@ def test_incremental_por_dia_counts_a_row_delivered_in_two_batches_once(spark, s
     got = {(r.fecha.isoformat(), r.id_tienda): (r.unidades, r.n_transacciones)
            for r in VersionedState(spark, state_root).latest().collect()}
     assert got == {("2023-01-02", 102): (3, 2), ("2023-01-03", 102): (1, 1), ("2022-11-20", 102): (2, 1)}
+
+
+def test_dedup_remembers_uploads_across_batches(spark, small_dir, tmp_path):
+    schema = spark.read.parquet(os.path.join(small_dir, "upload_lines.parquet")).schema
+    landing = _landing(tmp_path, small_dir, "upload_lines", ["upload_id", "line_no"], "received_at")
+    out, cp = str(tmp_path / "dedup"), str(tmp_path / "cp")
+    streams.run_dedup_ingest(spark, landing_source(spark, landing, schema), streams._registered(spark, small_dir), out, cp)
+    batches = {r.upload_id for r in spark.read.parquet(f"{out}/first_deliveries").select("upload_id").collect()}
+    single = {r.upload_id for r in streams.dedup_ingest(spark, small_dir).select("upload_id").collect()}
+    assert batches == single
+
+
+def test_dedup_drops_identical_uploads_in_later_batches(spark, small_dir, tmp_path):
+    # Made-up uploads (store, batch, lines): 6 repeats 1 a little later in the
+    # same batch and 2 and 5 repeat it in later batches (all dropped); 3 has
+    # the same lines in another order and 4 is another store (both kept).
+    a = ["2023-01-02|102|7|5 5", "2023-01-03|102|8|6"]
+    uploads = {
+        1: (102, 1, a), 6: (102, 1, list(a)),
+        2: (102, 2, a), 3: (102, 2, list(reversed(a))),
+        4: (103, 3, ["2023-01-02|103|7|700"]), 5: (102, 3, a),
+    }
+    landing = tmp_path / "uploads"
+    landing.mkdir()
+    schema = pa.schema([("upload_id", pa.int64()), ("file_name", pa.string()), ("target_store", pa.int32()),
+                        ("received_at", pa.timestamp("us")), ("line_no", pa.int32()), ("value", pa.string())])
+    for batch_no in (1, 2, 3):
+        rows = [(uid, f"{uid}.csv", store, dt.datetime(2024, 1, batch_no, 0, 0, uid), i, line)
+                for uid, (store, b, lines) in uploads.items() if b == batch_no
+                for i, line in enumerate(lines, start=1)]
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       landing / f"part-{batch_no}.parquet")
+    registered = spark.createDataFrame([(s,) for s in (102, 103, 107, 110)], "id_tienda int")
+    spark_schema = spark.read.parquet(str(landing)).schema
+    out, cp = str(tmp_path / "dedup"), str(tmp_path / "cp")
+    streams.run_dedup_ingest(spark, landing_source(spark, str(landing), spark_schema), registered, out, cp)
+    kept = {r.upload_id for r in spark.read.parquet(f"{out}/first_deliveries").select("upload_id").distinct().collect()}
+    assert kept == {1, 3, 4}
