@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from basketry.llm import language, main_text, merges, packing, quality, token_counts, toxicity, url_rules
+from basketry.llm import language, main_text, merges, near_texts, near_vectors, packing, quality, token_counts, toxicity, url_rules
 from basketry.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
 from basketry.sources.tables import read_table
 
@@ -38,6 +38,18 @@ def pack(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-equal texts of every document; one of each group is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_texts.group_near_texts(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding; one of each group is kept."""
+    found = near_vectors.link_near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base measures, distances to ordinary text and the verdict per document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
