@@ -30,6 +30,11 @@ CLASSES = {
     "symbols": "[#*$%&|<>]",
     "codes": r"[{}\[\]=/\\_~^+@]",
 }
+#: What judging adds to a table.
+MEASURES = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    "base_failed", "class_distance", "word_distance", "kept",
+)
 _POSITION_BITS = 30  # no text holds more words than that
 #: Small letters and blanks, most of any text; taken out before classes are counted.
 _PLAIN = "[a-z\\x20à-öø-ÿ]+"
@@ -196,4 +201,6 @@ def judge_quality(
         F.col("word_distance") > rules.word_distance
     )
     df = df.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
-    return df.drop(*[c for c in df.columns if c.startswith("_") and c not in docs.columns])
+    # a generator keeps filters on the outcome above the measuring, which they would repeat
+    others = [c for c in docs.columns if c not in MEASURES]
+    return df.select(*others, F.inline(F.array(F.struct(*MEASURES))))
