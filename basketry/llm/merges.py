@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from basketry.llm.tokenizer_files import CACHED_UNITS, LONGEST_CACHED, read_tokenizer
+from basketry.llm.tokenizer_files import CACHED_UNITS, LONGEST_CACHED, byte_symbols, read_tokenizer
 
 #: What the vocabulary counts as one word; white space separates and vanishes.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -33,17 +33,6 @@ _SLICE = 512
 _codecs: dict[int, WordCodec] = {}
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a BPE vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take
-    the characters from U+0100 on, in order.
-    """
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
-
-
 class MergeTable:
     """Merge rules as sorted pair keys with their ranks and results."""
 

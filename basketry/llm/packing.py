@@ -13,6 +13,7 @@ a task leaves one window at most that needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -22,7 +23,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from basketry.llm.tokenizer_files import UnitCache, read_tokenizer, split_units, unit_text
+from basketry.llm.tokenizer_files import (
+    BYTE_SPLIT,
+    UnitCache,
+    byte_symbols,
+    read_tokenizer,
+    split_units,
+    unit_text,
+)
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -38,26 +46,36 @@ _encoders: dict[int, ByteEncoder] = {}
 
 
 class ByteEncoder:
-    """Ids of whole texts as bytes, exactly as the tokenizer gives them."""
+    """Ids of whole texts as bytes, exactly as the tokenizer gives them.
+
+    New units go through a faster implementation of the same merges, which
+    takes a token's id as its rank.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.units = UnitCache(lambda unit: self._ids(unit_text(unit)))
-
-    def _ids(self, text: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return ids.tobytes()
+        model = json.loads(tokenizer_json)["model"]
+        parts = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        made = [model["vocab"][a + b] for a, b in parts]
+        if made != sorted(made):
+            raise ValueError("the vocabulary's ids do not follow its merges")
+        byte = {s: b for b, s in enumerate(byte_symbols())}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in self.special}
+        fast = Encoding("bytes", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.units = UnitCache(lambda unit: array("I", fast.encode_ordinary(unit_text(unit))).tobytes())
 
     def encode(self, text: str) -> bytes:
         units = None if any(s in text for s in self.special) else split_units(text)
         if units is None:
-            return self._ids(text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return array("I", ids).tobytes()
         return b"".join(map(self.units.__getitem__, units))
 
 

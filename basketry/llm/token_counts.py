@@ -19,13 +19,16 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from basketry.llm.merges import byte_symbols
-from basketry.llm.tokenizer_files import UnitCache, read_tokenizer, split_units, unit_text
-
-#: The split of byte-level BPE into words, contractions and white space.
-_WORD = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from basketry.llm.tokenizer_files import (
+    BYTE_SPLIT,
+    UnitCache,
+    byte_symbols,
+    read_tokenizer,
+    split_units,
+    unit_text,
 )
+
+_WORD = regex.compile(BYTE_SPLIT)
 _BLANKS = regex.compile(r"\s*")
 _ALWAYS = 1 << 60
 
