@@ -8,8 +8,9 @@ Jaccard similarity of their weights. Registers are banded into buckets, and
 texts of a bucket are compared by their shingle sets.
 
 Equal texts are one entry. In each bucket every entry is first compared with
-one leader, which joins large groups of copies without listing their pairs.
-Only entries that remain in different groups are then compared with each other.
+one leader, then groups that still share a bucket try links between members
+drawn at random; this joins large groups of copies without listing their pairs.
+Entries that remain in different groups are compared with each other in full.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from basketry.llm.lineage import cut_lineage
 
 REGISTERS = 64
 BAND = 4  # registers a band: 16 bands find a pair at 0.8 with 99.98 %
-_SKETCH = "entry long, digest binary, signature array<int>, shingles binary"
+#: Turns in which groups that share a bucket try other members' links.
+_MORE_STARS = 2
+_SKETCH = "entry long, digest binary, shingles binary, signature array<int>"
+_SLICE = 256  # texts sketched together
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, dtype=np.uint64), dtype=np.uint64)
@@ -42,64 +46,76 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_counts(text: str, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed runs of words of the lower-cased text, and their counts.
-
-    A text with fewer words is one run; one without a word has none.
-    """
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of the words of the lower-cased text, in order."""
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), dtype=np.uint8)
     inside = ~_SPACE[data]
     starts = np.flatnonzero(inside & np.r_[True, ~inside[:-1]]) if len(data) else np.empty(0, int)
     if not len(starts):
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.uint64)
     places = np.arange(len(data))
     places -= np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-    letters = np.where(inside, (data.astype(np.uint64) + np.uint64(1)) * _POWERS[places % len(_POWERS)], np.uint64(0))
-    hashes = _mix(np.add.reduceat(letters, starts))
+    letters = np.where(inside, (data.astype(np.uint64) + np.uint64(1)) * _POWERS[places & (len(_POWERS) - 1)], np.uint64(0))
+    return _mix(np.add.reduceat(letters, starts))
+
+
+def shingle_counts(hashes: np.ndarray, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed runs of words, in order of their hash, and their counts.
+
+    A text with fewer words is one run; one without a word has none.
+    """
     size = min(words, len(hashes))
-    runs = np.zeros(len(hashes) - size + 1, dtype=np.uint64)
-    for k in range(size):
-        runs = _mix(runs ^ hashes[k : len(hashes) - size + 1 + k])
-    return np.unique(runs, return_counts=True)
+    last = len(hashes) - size + 1
+    runs = sum(hashes[k : last + k] * np.uint64(2 * k + 3) for k in range(1, size)) + hashes[:last]
+    return np.unique(_mix(runs), return_counts=True)
+
 
+def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The element that comes first in every register, a row for each text.
 
-def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The element that comes first in every register, as 32-bit integers."""
-    first = np.full(REGISTERS, np.inf)
-    holder = np.zeros(REGISTERS, dtype=np.uint64)
+    Texts are given as elements and weights, at least one each. All texts'
+    arrivals are drawn together; an element stops once its next arrival is
+    later than the first ones in all of its text's registers.
+    """
+    row = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
+    elements = np.concatenate([t[0] for t in texts])
+    weights = np.concatenate([t[1] for t in texts])
+    first = np.full((len(texts), REGISTERS), np.inf)
+    holder = np.zeros(first.shape, dtype=np.uint64)
     times = np.zeros(len(elements))
     step = np.zeros(1, dtype=np.uint64)
     while len(elements):
         step += np.uint64(1)
         drawn = _mix(elements ^ _mix(step * _GOLDEN))
         times = times - np.log(((drawn >> np.uint64(11)) + 1.0) / 2.0**53) / weights
-        register = (drawn & np.uint64(REGISTERS - 1)).astype(np.int64)
-        order = np.argsort(-times, kind="stable")  # the earliest is written last
-        best = np.full(REGISTERS, -1)
-        best[register[order]] = order
-        hit = np.flatnonzero(best >= 0)
-        hit = hit[times[best[hit]] < first[hit]]
-        first[hit], holder[hit] = times[best[hit]], elements[best[hit]]
-        going = times < first.max()
-        elements, weights, times = elements[going], weights[going], times[going]
+        slot = row * REGISTERS + (drawn & np.uint64(REGISTERS - 1)).astype(np.int64)
+        np.minimum.at(first.reshape(-1), slot, times)
+        won = times == first.reshape(-1)[slot]
+        holder.reshape(-1)[slot[won]] = elements[won]
+        going = times < first.max(axis=1)[row]
+        row, elements, weights, times = row[going], elements[going], weights[going], times[going]
     return (holder >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for entry, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py() or ""
-            runs, counts = shingle_counts(text)
-            if len(runs):
-                digest = hashlib.md5(" ".join(text.lower().split()).encode("utf-8", "replace")).digest()
-                short = np.unique((runs >> np.uint64(32)).astype(np.uint32))
-                rows.append((entry, digest, signature(runs, 1 + np.log(counts)), short.tobytes()))
-        types = [pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.binary()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], ["entry", "digest", "signature", "shingles"]
-        )
+    names, types = ["entry", "digest", "shingles"], [pa.int64(), pa.binary(), pa.binary()]
+    for whole in batches:
+        for at in range(0, len(whole), _SLICE):
+            batch = whole.slice(at, _SLICE)
+            rows, runs = [], []
+            for entry, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = word_hashes(text.as_py() or "")
+                if len(words):
+                    elements, counts = shingle_counts(words)
+                    short = (elements >> np.uint64(32)).astype(np.uint32)
+                    short = short[np.r_[True, short[1:] != short[:-1]]]
+                    rows.append((entry, hashlib.md5(words.tobytes()).digest(), short.tobytes()))
+                    runs.append((elements, 1 + np.log(counts)))
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                registers = pa.FixedSizeListArray.from_arrays(signatures(runs).reshape(-1), REGISTERS)
+                columns.append(registers.cast(pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, [*names, "signature"])
 
 
 @arrow_udf(DoubleType())
@@ -129,6 +145,28 @@ def _verified(pairs: DataFrame, entries: DataFrame, similarity: float) -> DataFr
     )
 
 
+def _open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (bucket, entry, grouped) of buckets that still hold several groups."""
+    groups = connected_components(links).toDF("entry", "grouped")
+    placed = members.join(groups, "entry", "left").select(
+        "bucket", "entry", F.coalesce("grouped", "entry").alias("grouped")
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"))
+    return placed.join(mixed.where("low < high").select("bucket"), "bucket")
+
+
+def _stars(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of one member of each group in a bucket with that of another group.
+
+    The members are drawn by a hash, so every bucket and turn tries others.
+    """
+    draw = F.xxhash64("entry", "bucket", F.lit(turn))
+    drawn = members.groupBy("bucket", "grouped").agg(F.min_by("entry", draw).alias("entry"))
+    centres = drawn.groupBy("bucket").agg(F.min_by("entry", draw).alias("centre"))
+    pairs = drawn.join(centres, "bucket").where("entry <> centre")
+    return pairs.select(F.greatest("entry", "centre").alias("a"), F.least("entry", "centre").alias("b")).distinct()
+
+
 def group_near_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
@@ -150,28 +188,29 @@ def group_near_texts(
     members = entries.select("entry", F.explode(F.array(*bands)).alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("entry").alias("leader"), F.count("*").alias("n"))
     members = cut_lineage(members.join(leaders.where("n > 1"), "bucket").select("bucket", "entry", "leader"))
+    # from here on only entries that share a bucket matter
+    entries = cut_lineage(
+        entries.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
+    )
     stars = members.where("entry <> leader").select(F.col("entry").alias("a"), F.col("leader").alias("b"))
     links = _verified(stars.distinct(), entries, similarity)
+    members = members.select("bucket", "entry")
 
-    groups = connected_components(links).toDF("entry", "grouped")
-    placed = members.join(groups, "entry", "left").select(
-        "bucket", "entry", F.coalesce("grouped", "entry").alias("grouped")
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"))
+    for turn in range(_MORE_STARS):
+        stars = _stars(_open(members, links), turn)
+        links = cut_lineage(links.unionByName(_verified(stars, entries, similarity)).distinct())
     open_members = cut_lineage(
-        placed.join(mixed.where("low < high"), "bucket")
-        .select("bucket", "entry", "grouped")
-        .join(entries.select("entry", "signature"), "entry")
+        _open(members, links).join(entries.select("entry", "signature"), "entry")
     )
     a, b = open_members.alias("a"), open_members.alias("b")
-    # registers that agree estimate the similarity; four standard errors are left free
+    # registers that agree estimate the similarity; three standard errors are left free
     agree = F.expr("size(filter(zip_with(a.signature, b.signature, (x, y) -> x = y), same -> same))")
-    least = REGISTERS * similarity - 4 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
+    least = REGISTERS * similarity - 3 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
     across = a.join(
         b,
         (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.grouped") < F.col("b.grouped")) & (agree >= least),
     ).select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b"))
-    more = _verified(across.distinct().join(stars.toDF("b", "a"), ["a", "b"], "left_anti"), entries, similarity)
+    more = _verified(across.distinct(), entries, similarity)
 
     final = connected_components(links.unionByName(more)).toDF("least", "component")
     of_text = equal.join(final, "least", "left").select(

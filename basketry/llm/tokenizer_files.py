@@ -18,8 +18,8 @@ BYTE_SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Units kept per Python worker; at about 200 bytes each this is some 100 MB.
-CACHED_UNITS = 400_000
+#: Units kept per Python worker; at about 150 bytes each this is some 150 MB.
+CACHED_UNITS = 1_000_000
 #: Longer units (text without a blank) are encoded but not kept.
 LONGEST_CACHED = 200
 
