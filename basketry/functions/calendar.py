@@ -23,12 +23,6 @@ def weekday_order(date: Column) -> Column:
     return (F.weekday(date) + 1).cast("int")
 
 
-def weekday_order_from_name(name: Column) -> Column:
-    """1..7 from an English weekday name, NULL for anything else."""
-    m = F.create_map(*[x for i, n in enumerate(WEEKDAYS_EN) for x in (F.lit(n), F.lit(i + 1))])
-    return m[name]
-
-
 def weekday_label_es(order: Column) -> Column:
     """Spanish weekday label from the 1..7 order."""
     return F.element_at(F.array(*[F.lit(x) for x in WEEKDAYS_ES]), order)

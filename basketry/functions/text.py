@@ -96,19 +96,6 @@ def parse_date(col: Column | str) -> Column:
     return F.when(s.rlike(DATE_SHAPE_PATTERN), F.try_to_date(s, "y-M-d"))
 
 
-def digit_tokens(tokens: Column) -> Column:
-    """Values of the tokens that consist of decimal digits only and fit BIGINT.
-
-    Other tokens ('x', '12a', '-3', '+7', '3.5', '½') are dropped; order and
-    repeats are kept.
-    """
-    norm = F.transform(tokens, lambda t: ascii_digits(t))
-    values = F.transform(
-        norm, lambda t: F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
-    )
-    return F.filter(values, lambda v: v.isNotNull())
-
-
 def int_from_ascii(s: Column, type_name: str) -> Column:
     """Like :func:`parse_int` for text already stripped with ASCII digits."""
     return F.when(s.rlike(SIGNED_INT_PATTERN), s.try_cast(type_name))
@@ -120,7 +107,11 @@ def date_from_ascii(s: Column) -> Column:
 
 
 def values_of_ascii_digit_tokens(tokens: Column) -> Column:
-    """Like :func:`digit_tokens` for tokens already written with ASCII digits."""
+    """Values of the tokens that consist of decimal digits only and fit BIGINT.
+
+    Tokens are already written with ASCII digits. Others ('x', '12a', '-3',
+    '+7', '3.5') are dropped; order and repeats are kept.
+    """
     values = F.transform(tokens, lambda t: F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint")))
     return F.filter(values, lambda v: v.isNotNull())
 

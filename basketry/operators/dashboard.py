@@ -58,10 +58,9 @@ def kpis(por_dia: DataFrame, por_cliente: DataFrame, f: DashboardFilter = DEFAUL
     """Units, tickets and distinct clients under the filter, in one aggregate.
 
     The day rows and client rows are stacked and aggregated once, so no join
-    is needed. ``approximate`` counts clients with HyperLogLog++ (relative
-    standard deviation 0.8 % requested, about 0.6 % delivered, so a 2 %
-    error is over three deviations away), which keeps a fixed-size sketch
-    per task instead of shuffling every client id.
+    is needed. ``approximate`` counts clients with a HyperLogLog sketch of
+    2^14 registers (relative standard deviation 0.8 %), which keeps a
+    fixed-size sketch per task instead of shuffling every client id.
     """
     days = por_dia.where(f.days()).select(
         "unidades", "n_transacciones", F.lit(None).cast("bigint").alias("id_cliente")
@@ -72,7 +71,7 @@ def kpis(por_dia: DataFrame, por_cliente: DataFrame, f: DashboardFilter = DEFAUL
         "id_cliente",
     )
     distinct = (
-        F.approx_count_distinct("id_cliente", 0.008)
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", 14))
         if approximate
         else F.count_distinct("id_cliente")
     )
@@ -275,7 +274,10 @@ def heatmap_correlacion(por_cliente: DataFrame, f: DashboardFilter = DEFAULT_FIL
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES]
     pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i + 1:]]
-    aggs += [F.corr(a, b).alias(f"r_{a}__{b}") for a, b in pairs]
+    aggs += [
+        F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)).alias(f"r_{a}__{b}")
+        for a, b in pairs
+    ]
     row = clients.agg(*aggs)
 
     def value(a: str, b: str) -> Column:

@@ -197,7 +197,7 @@ def recommend_for_clients(
         "rango",
         F.col("consequent").alias("id_categoria"),
         "nombre_categoria",
-        F.round("score", 3).alias("score"),
+        F.round(F.round("score", 9), 3).alias("score"),
     )
 
 

@@ -9,8 +9,6 @@ wins. Everything per client stays on the executors.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -49,39 +47,55 @@ def complete_clients(por_cliente: DataFrame) -> DataFrame:
     return por_cliente.dropna(subset=FEATURES)
 
 
+def feature_scaling(clients: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean and population deviation of every feature."""
+    aggs = []
+    for c in FEATURES:
+        aggs += [F.avg(F.col(c).cast("double")), F.stddev_pop(F.col(c).cast("double"))]
+    stats = list(clients.agg(*aggs).first())
+    return {c: (stats[2 * i] or 0.0, stats[2 * i + 1] or 0.0) for i, c in enumerate(FEATURES)}
+
+
+def scale_features(
+    clients: DataFrame, scaling: dict[str, tuple[float, float]], keep: list[str] | None = None
+) -> DataFrame:
+    """Keys, kept columns and z = (x - mean) / deviation per feature (0 when constant)."""
+    z = [
+        ((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)).alias(f"z_{c}")
+        for c, (mean, sd) in scaling.items()
+    ]
+    return clients.select(*KEYS, *(keep or []), *z)
+
+
 def standardize_features(por_cliente: DataFrame) -> DataFrame:
     """z = (x - mean) / population deviation per feature (0 when constant)."""
     clients = complete_clients(por_cliente)
-    aggs = []
-    for c in FEATURES:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    stats = clients.agg(*aggs).first()
-    cols = []
-    for c in FEATURES:
-        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
-        if mean is None or sd is None or sd == 0 or math.isnan(sd):
-            cols.append(F.lit(0.0).alias(f"z_{c}"))
-        else:
-            cols.append(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(f"z_{c}"))
-    return clients.select(*KEYS, *cols)
+    return scale_features(clients, feature_scaling(clients))
 
 
 def _vectors(z: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(z)
 
 
+def _converged(kmeans: KMeans, data: DataFrame, iterations: int = 100):
+    model = kmeans.setMaxIter(iterations).fit(data)
+    if model.summary.numIter < iterations:
+        return model
+    return _converged(kmeans, data, 10 * iterations)
+
+
 def fit_kmeans(z: DataFrame, k: int = N_CLUSTERS, first_seed: int = FIRST_SEED, restarts: int = RESTARTS):
     """The k-means model with the lowest training cost over ``restarts`` seeds.
 
-    Each run iterates until no centre moves by more than 1e-9 (or 100
-    iterations), so its assignment is a fixed point of Lloyd's algorithm up
-    to that tolerance. The training vectors are persisted for the restarts.
+    Each run iterates until no centre moves by more than 1e-9, so its
+    assignment is a fixed point of Lloyd's algorithm up to that tolerance; a
+    run that uses up its iterations is repeated with ten times as many. The training vectors are persisted for the restarts.
     """
     data = _vectors(z).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         best = None
         for seed in range(first_seed, first_seed + restarts):
-            model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(data)
+            model = _converged(KMeans(k=k, seed=seed, tol=1e-9, featuresCol="features"), data)
             cost = model.summary.trainingCost
             if best is None or cost < best[0] - 1e-9:
                 best = (cost, model)
@@ -90,26 +104,15 @@ def fit_kmeans(z: DataFrame, k: int = N_CLUSTERS, first_seed: int = FIRST_SEED,
         data.unpersist()
 
 
-def segment_customers(por_cliente: DataFrame, **kw) -> DataFrame:
-    """id_tienda, id_cliente, cluster_id with clusters numbered by mean raw
-    n_transacciones, then mean raw unidades, ascending."""
-    z = standardize_features(por_cliente)
-    if z.limit(MIN_CLIENTS).count() < MIN_CLIENTS:
-        raise TooFewClients(f"segmentation needs at least {MIN_CLIENTS} clients")
-    model = fit_kmeans(z, **kw)
-    raw = model.transform(_vectors(z)).select(*KEYS, F.col("prediction").cast("int").alias("raw_id"))
-    return renumber_clusters(raw, por_cliente)
+def renumber_clusters(assigned: DataFrame) -> DataFrame:
+    """Replace ``raw_id`` by a ``cluster_id`` ordered by the members' mean raw
+    n_transacciones, then mean raw unidades.
 
-
-def renumber_clusters(assignment: DataFrame, por_cliente: DataFrame) -> DataFrame:
-    """Stable cluster ids from the members' mean raw features.
-
-    The per-cluster means are four rows; the renumbering becomes a literal
+    The per-cluster means are a few rows; the renumbering becomes a literal
     array indexed by the raw cluster id.
     """
     means = (
-        assignment.join(por_cliente.select(*KEYS, "n_transacciones", "unidades"), KEYS)
-        .groupBy("raw_id")
+        assigned.groupBy("raw_id")
         .agg(F.avg("n_transacciones").alias("t"), F.avg("unidades").alias("u"))
         .collect()
     )
@@ -117,7 +120,8 @@ def renumber_clusters(assignment: DataFrame, por_cliente: DataFrame) -> DataFram
     new_id = {r["raw_id"]: i for i, r in enumerate(order)}
     size = max(new_id) + 1 if new_id else 0
     mapping = F.array(*[F.lit(new_id.get(i, -1)) for i in range(size)])
-    return assignment.select(*KEYS, F.element_at(mapping, F.col("raw_id") + 1).cast("int").alias("cluster_id"))
+    cluster_id = F.element_at(mapping, F.col("raw_id") + 1).cast("int")
+    return assigned.withColumn("cluster_id", cluster_id).drop("raw_id")
 
 
 def assign_clusters(z: DataFrame, centroids=DEFAULT_CENTROIDS) -> DataFrame:
@@ -145,11 +149,13 @@ def pca_axes(z: DataFrame) -> np.ndarray:
     return axes
 
 
-def project(z: DataFrame, axes: np.ndarray) -> DataFrame:
+def project(z: DataFrame, axes: np.ndarray, keep: list[str] | None = None) -> DataFrame:
+    """Keys, kept columns and the place on both axes."""
+
     def dot(j: int) -> Column:
         return sum((F.col(zc) * F.lit(float(axes[i, j])) for i, zc in enumerate(Z_FEATURES)), F.lit(0.0))
 
-    return z.select(*KEYS, dot(0).alias("pc1"), dot(1).alias("pc2"))
+    return z.select(*(keep or KEYS), dot(0).alias("pc1"), dot(1).alias("pc2"))
 
 
 def pca_projection(z: DataFrame) -> DataFrame:

@@ -59,26 +59,29 @@ def ranked_lines(uploads: DataFrame) -> DataFrame:
 
 
 def infer_store(uploads: DataFrame, registered: DataFrame) -> DataFrame:
-    """upload_id, tienda, estado, tiendas (see module docstring)."""
+    """upload_id, tienda, estado, tiendas (see module docstring).
+
+    A store field beyond INT names no store, as in the batch parser.
+    """
     header = uploads.groupBy("upload_id").agg(
         F.first("target_store", ignorenulls=True).alias("target_store")
     )
     fields = text.split_fields(text.strip(F.col("value")))
-    store_val = F.when(F.size(fields) >= 2, text.parse_int(F.get(fields, 1), "bigint"))
+    store_val = F.when(F.size(fields) >= 2, text.parse_int(F.get(fields, 1), "int"))
     line_stats = _non_blank(uploads).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sort_array(F.collect_set(store_val)).alias("t"),
     )
     reg = broadcast_if_small(registered.select(F.col("id_tienda").alias("_reg")))
     joined = header.join(line_stats, "upload_id", "left")
-    candidate = F.coalesce(F.col("target_store").cast("bigint"), F.when(F.size("t") == 1, F.col("t")[0]))
+    candidate = F.coalesce(F.col("target_store"), F.when(F.size("t") == 1, F.col("t")[0]))
     joined = joined.withColumn("_cand", candidate).join(
         reg, F.col("_cand") == F.col("_reg"), "left"
     )
     has_target = F.col("target_store").isNotNull()
     registered_cand = F.col("_reg").isNotNull()
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
-    t = F.coalesce(F.col("t"), F.array().cast("array<bigint>"))
+    t = F.coalesce(F.col("t"), F.array().cast("array<int>"))
     estado = (
         F.when(has_target & ~registered_cand, F.lit("store_not_registered"))
         .when(n_lines == 0, F.lit("empty_file"))
@@ -89,9 +92,9 @@ def infer_store(uploads: DataFrame, registered: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     tienda = F.coalesce(
-        F.col("target_store"), F.when(F.size(t) == 1, t[0].cast("int"))
+        F.col("target_store"), F.when(F.size(t) == 1, t[0])
     ).cast("int")
-    tiendas = F.when(has_target, F.array().cast("array<int>")).otherwise(t.cast("array<int>"))
+    tiendas = F.when(has_target, F.array().cast("array<int>")).otherwise(t)
     return joined.select(
         "upload_id",
         tienda.alias("tienda"),

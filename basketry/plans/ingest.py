@@ -12,8 +12,6 @@ tables, so running a job twice gives the same result.
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +21,6 @@ from basketry.session import work_root
 from basketry.sources import fs, tables
 
 
-@dataclass
-class UploadChecks:
-    """The validation plans of one data folder, built lazily and shared."""
-
-    spark: SparkSession
-    data_dir: str
-
-    def __post_init__(self):
-        s, d = self.spark, self.data_dir
-        self.uploads = tables.upload_lines(s, d)
-        self.ticket_text = tables.ticket_text(s, d)
-        self.files = v.stores_with_file(self.ticket_text)
-        self.registered = v.registered_stores(s, tables.store_registry(s, d), self.files)
-        self.inferred = v.infer_store(self.uploads, self.registered)
-        self.checked = v.validate_lines(self.uploads, self.inferred)
-        self.report = v.validation_report(self.inferred, self.checked)
-        self.errors = v.validation_error_list(self.inferred, self.checked, self.report)
-        self.accepted = v.accepted_lines(self.uploads, self.report)
-
-
 class StoredChecks:
     """The validation results of a data folder, computed once and stored in
     the ingest folder; later jobs read the stored tables.

@@ -106,22 +106,20 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_segmentation(spark: SparkSession, wh: Warehouse) -> None:
-    por_cliente = wh.read("por_cliente")
-    z = seg.standardize_features(por_cliente)
-    if z.limit(seg.MIN_CLIENTS).count() < seg.MIN_CLIENTS:
+    clients = seg.complete_clients(wh.read("por_cliente"))
+    if clients.limit(seg.MIN_CLIENTS).count() < seg.MIN_CLIENTS:
         raise seg.TooFewClients(f"segmentation needs at least {seg.MIN_CLIENTS} clients")
+    scaling = seg.feature_scaling(clients)
+    z = seg.scale_features(clients, scaling, keep=seg.FEATURES)
     model = seg.fit_kmeans(z)
-    raw = model.transform(seg._vectors(z)).select(*seg.KEYS, F.col("prediction").cast("int").alias("raw_id"))
-    assignment = seg.renumber_clusters(raw, por_cliente)
+    assigned = model.transform(seg._vectors(z)).drop("features").withColumnRenamed("prediction", "raw_id")
     axes = seg.pca_axes(z)
-    out = (
-        assignment.join(z, seg.KEYS)
-        .join(seg.project(z, axes), seg.KEYS)
-        .join(por_cliente.select(*seg.KEYS, *seg.FEATURES), seg.KEYS)
-    )
+    out = seg.renumber_clusters(assigned)
+    out = seg.project(out, axes, keep=out.columns)
     out.write.mode("overwrite").parquet(wh.path("segmentacion_clientes"))
     model.write().overwrite().save(wh.path("models/kmeans"))
     info = {
+        "scaling": {c: {"mean": mean, "deviation": sd} for c, (mean, sd) in scaling.items()},
         "centroids_z": [list(map(float, c)) for c in model.clusterCenters()],
         "pca_axes": axes.tolist(),
         "training_cost": float(model.summary.trainingCost),

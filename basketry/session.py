@@ -1,4 +1,4 @@
-"""Spark session helpers: the shared work folder and recommended settings."""
+"""Spark session helpers: the shared work folder."""
 
 from __future__ import annotations
 
@@ -9,21 +9,6 @@ from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
 
-# Settings the jobs are written for. AQE coalesces small shuffle partitions
-# and splits skewed ones at run time; UTC keeps dates stable across hosts.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-
-
 def work_root(spark: SparkSession) -> str:
     """Folder for written tables, markers and streaming checkpoints.
 
