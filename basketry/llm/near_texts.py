@@ -20,9 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql import Column, DataFrame, functions as F
 
 from basketry.llm.components import connected_components
 from basketry.llm.lineage import cut_lineage
@@ -31,7 +29,7 @@ REGISTERS = 64
 BAND = 4  # registers a band: 16 bands find a pair at 0.8 with 99.98 %
 #: Turns in which groups that share a bucket try other members' links.
 _MORE_STARS = 2
-_SKETCH = "entry long, digest binary, shingles binary, signature array<int>"
+_SKETCH = "entry long, digest binary, shingles array<int>, signature array<int>"
 _SLICE = 256  # texts sketched together
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
@@ -98,7 +96,7 @@ def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names, types = ["entry", "digest", "shingles"], [pa.int64(), pa.binary(), pa.binary()]
+    names, types = ["entry", "digest", "shingles"], [pa.int64(), pa.binary(), pa.list_(pa.int32())]
     for whole in batches:
         for at in range(0, len(whole), _SLICE):
             batch = whole.slice(at, _SLICE)
@@ -109,7 +107,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     elements, counts = shingle_counts(words)
                     short = (elements >> np.uint64(32)).astype(np.uint32)
                     short = short[np.r_[True, short[1:] != short[:-1]]]
-                    rows.append((entry, hashlib.md5(words.tobytes()).digest(), short.tobytes()))
+                    rows.append((entry, hashlib.md5(words.tobytes()).digest(), short.view(np.int32)))
                     runs.append((elements, 1 + np.log(counts)))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
@@ -118,15 +116,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, [*names, "signature"])
 
 
-@arrow_udf(DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of common elements of two sorted sets of 32-bit integers."""
-    found = []
-    for a, b in zip(left.to_pylist(), right.to_pylist()):
-        a, b = np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32)
-        both = np.count_nonzero(np.diff(np.sort(np.concatenate([a, b]), kind="stable")) == 0)
-        found.append(both / (len(a) + len(b) - both))
-    return pa.array(found, pa.float64())
+def _alike(left: str, right: str, similarity: float) -> Column:
+    """Whether two sets have a Jaccard similarity of at least ``similarity``."""
+    n, m = F.size(left), F.size(right)
+    both = F.size(F.array_intersect(left, right))
+    # sets of too different sizes cannot be similar
+    return (F.least(n, m) >= similarity * F.greatest(n, m)) & (both >= similarity * (n + m - both))
 
 
 def _verified(pairs: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
@@ -135,21 +130,16 @@ def _verified(pairs: DataFrame, entries: DataFrame, similarity: float) -> DataFr
     return cut_lineage(
         pairs.join(sets.toDF("a", "left"), "a")
         .join(sets.toDF("b", "right"), "b")
-        # sets of too different sizes cannot be similar
-        .where(
-            F.least(F.length("left"), F.length("right"))
-            >= similarity * F.greatest(F.length("left"), F.length("right"))
-        )
-        .where(jaccard("left", "right") >= similarity)
+        .where(_alike("left", "right", similarity))
         .select("a", "b")
     )
 
 
 def _open(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members (bucket, entry, grouped) of buckets that still hold several groups."""
+    """Members (band, bucket, entry, grouped) of buckets that still hold several groups."""
     groups = connected_components(links).toDF("entry", "grouped")
     placed = members.join(groups, "entry", "left").select(
-        "bucket", "entry", F.coalesce("grouped", "entry").alias("grouped")
+        "band", "bucket", "entry", F.coalesce("grouped", "entry").alias("grouped")
     )
     mixed = placed.groupBy("bucket").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"))
     return placed.join(mixed.where("low < high").select("bucket"), "bucket")
@@ -185,32 +175,38 @@ def group_near_texts(
     bands = [
         F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(REGISTERS // BAND)
     ]
-    members = entries.select("entry", F.explode(F.array(*bands)).alias("bucket"))
+    members = entries.select("entry", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     leaders = members.groupBy("bucket").agg(F.min("entry").alias("leader"), F.count("*").alias("n"))
-    members = cut_lineage(members.join(leaders.where("n > 1"), "bucket").select("bucket", "entry", "leader"))
+    members = cut_lineage(members.join(leaders.where("n > 1"), "bucket").select("band", "bucket", "entry", "leader"))
     # from here on only entries that share a bucket matter
     entries = cut_lineage(
         entries.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
     )
     stars = members.where("entry <> leader").select(F.col("entry").alias("a"), F.col("leader").alias("b"))
     links = _verified(stars.distinct(), entries, similarity)
-    members = members.select("bucket", "entry")
+    members = members.select("band", "bucket", "entry")
 
     for turn in range(_MORE_STARS):
         stars = _stars(_open(members, links), turn)
         links = cut_lineage(links.unionByName(_verified(stars, entries, similarity)).distinct())
-    open_members = cut_lineage(
-        _open(members, links).join(entries.select("entry", "signature"), "entry")
-    )
-    a, b = open_members.alias("a"), open_members.alias("b")
+    left = cut_lineage(_open(members, links).join(entries, "entry"))
+    # a pair that shares several buckets is compared in the first
+    earlier = f"""
+        exists(sequence(0, {REGISTERS // BAND - 1}), i -> i < a.band
+          AND slice(a.signature, i * {BAND} + 1, {BAND}) = slice(b.signature, i * {BAND} + 1, {BAND}))
+    """
     # registers that agree estimate the similarity; three standard errors are left free
     agree = F.expr("size(filter(zip_with(a.signature, b.signature, (x, y) -> x = y), same -> same))")
     least = REGISTERS * similarity - 3 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
-    across = a.join(
-        b,
-        (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.grouped") < F.col("b.grouped")) & (agree >= least),
-    ).select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b"))
-    more = _verified(across.distinct(), entries, similarity)
+    across = left.alias("a").join(
+        left.alias("b"),
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.grouped") < F.col("b.grouped"))
+        & (agree >= least)
+        & ~F.expr(earlier)
+        & _alike("a.shingles", "b.shingles", similarity),
+    )
+    more = across.select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b"))
 
     final = connected_components(links.unionByName(more)).toDF("least", "component")
     of_text = equal.join(final, "least", "left").select(
