@@ -8,9 +8,9 @@ Jaccard similarity of their weights. Registers are banded into buckets, and
 texts of a bucket are compared by their shingle sets.
 
 Equal texts are one entry. In each bucket every entry is first compared with
-one leader, then groups that still share a bucket try links between members
-drawn at random; this joins large groups of copies without listing their pairs.
-Entries that remain in different groups are compared with each other in full.
+one leader, which joins most copies without listing their pairs. Entries of a
+bucket that remain in different groups are compared with each other, a pair of
+blocks at a time, and only links that join groups are returned.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from basketry.llm.lineage import cut_lineage
 
 REGISTERS = 64
 BAND = 4  # registers a band: 16 bands find a pair at 0.8 with 99.98 %
-#: Turns in which groups that share a bucket try other members' links.
-_MORE_STARS = 2
+#: Members of a bucket, and shingles in them, that are compared together.
+_BLOCK = 256
+_BLOCK_SHINGLES = 4_000_000
 _SKETCH = "entry long, digest binary, shingles array<int>, signature array<int>"
 _SLICE = 256  # texts sketched together
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -124,37 +125,76 @@ def _alike(left: str, right: str, similarity: float) -> Column:
     return (F.least(n, m) >= similarity * F.greatest(n, m)) & (both >= similarity * (n + m - both))
 
 
-def _verified(pairs: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _linked_to_leaders(members: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of an entry and the leader of one of its buckets that are similar enough."""
+    pairs = members.where("entry <> leader").select(F.col("entry").alias("a"), F.col("leader").alias("b"))
     sets = entries.select("entry", "shingles")
     return cut_lineage(
-        pairs.join(sets.toDF("a", "left"), "a")
+        pairs.distinct()
+        .join(sets.toDF("a", "left"), "a")
         .join(sets.toDF("b", "right"), "b")
         .where(_alike("left", "right", similarity))
         .select("a", "b")
     )
 
 
-def _open(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members (band, bucket, entry, grouped) of buckets that still hold several groups."""
+def _blocks_to_compare(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several groups, dealt to pairs of blocks.
+
+    Leaders are left out, as all members have been compared with them. A large
+    bucket is cut into blocks, and each member goes to every pair of blocks
+    (``low``, ``high``) that its own ``block`` is part of.
+    """
     groups = connected_components(links).toDF("entry", "grouped")
-    placed = members.join(groups, "entry", "left").select(
-        "band", "bucket", "entry", F.coalesce("grouped", "entry").alias("grouped")
+    placed = (
+        members.where("entry <> leader")
+        .join(groups, "entry", "left")
+        .withColumn("grouped", F.coalesce("grouped", "entry"))
+    )
+    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("size") / _BLOCK_SHINGLES))
+    mixed = placed.groupBy("bucket").agg(
+        F.min("grouped").alias("least"), F.max("grouped").alias("most"), blocks.alias("blocks")
+    )
+    return (
+        placed.join(mixed.where("least < most"), "bucket")
+        .withColumn("block", F.expr("pmod(xxhash64(entry), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .select(
+            "bucket", "band", "entry", "grouped", "block",
+            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        )
     )
-    mixed = placed.groupBy("bucket").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"))
-    return placed.join(mixed.where("low < high").select("bucket"), "bucket")
 
 
-def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one member of each group in a bucket with that of another group.
+def links_between_groups(rows: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the groups in a pair of blocks, without those that add nothing.
 
-    The members are drawn by a hash, so every bucket and turn tries others.
+    Members are compared by their registers first, which estimate the
+    similarity, then by their shingles. Three standard errors are left free.
+    A pair that shares several buckets is compared in the first.
     """
-    draw = F.xxhash64("entry", "bucket", F.lit(turn))
-    drawn = members.groupBy("bucket", "grouped").agg(F.min_by("entry", draw).alias("entry"))
-    centres = drawn.groupBy("bucket").agg(F.min_by("entry", draw).alias("centre"))
-    pairs = drawn.join(centres, "bucket").where("entry <> centre")
-    return pairs.select(F.greatest("entry", "centre").alias("a"), F.least("entry", "centre").alias("b")).distinct()
+    entry, grouped, block = (rows[c].to_numpy().copy() for c in ("entry", "grouped", "block"))
+    signature = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
+    sets = [s.values.to_numpy() for s in rows["shingles"]]
+    size = np.array([len(s) for s in sets])
+    earlier = rows["band"][0].as_py() * BAND
+    least = REGISTERS * similarity - 3 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
+    one_block = rows["low"][0] == rows["high"][0]
+    links = []
+    for i in range(len(entry) - 1):
+        same = signature[i + 1 :] == signature[i]
+        likely = (same.sum(axis=1) >= least) & (grouped[i + 1 :] != grouped[i])
+        likely &= np.minimum(size[i + 1 :], size[i]) >= similarity * np.maximum(size[i + 1 :], size[i])
+        likely &= one_block | (block[i + 1 :] != block[i])
+        found = np.flatnonzero(likely)
+        met = same[found, :earlier].reshape(len(found), earlier // BAND, BAND).all(axis=2).any(axis=1)
+        for j in found[~met] + i + 1:
+            if grouped[j] != grouped[i]:
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if both >= similarity * (size[i] + size[j] - both):
+                    links.append((entry[i], entry[j]))
+                    grouped[grouped == grouped[j]] = grouped[i]
+    return links
 
 
 def group_near_texts(
@@ -175,38 +215,23 @@ def group_near_texts(
     bands = [
         F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(REGISTERS // BAND)
     ]
-    members = entries.select("entry", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+    members = entries.select(
+        "entry", F.size("shingles").alias("size"), F.posexplode(F.array(*bands)).alias("band", "bucket")
+    )
     leaders = members.groupBy("bucket").agg(F.min("entry").alias("leader"), F.count("*").alias("n"))
-    members = cut_lineage(members.join(leaders.where("n > 1"), "bucket").select("band", "bucket", "entry", "leader"))
+    members = cut_lineage(members.join(leaders.where("n > 1").drop("n"), "bucket"))
     # from here on only entries that share a bucket matter
     entries = cut_lineage(
         entries.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
     )
-    stars = members.where("entry <> leader").select(F.col("entry").alias("a"), F.col("leader").alias("b"))
-    links = _verified(stars.distinct(), entries, similarity)
-    members = members.select("band", "bucket", "entry")
-
-    for turn in range(_MORE_STARS):
-        stars = _stars(_open(members, links), turn)
-        links = cut_lineage(links.unionByName(_verified(stars, entries, similarity)).distinct())
-    left = cut_lineage(_open(members, links).join(entries, "entry"))
-    # a pair that shares several buckets is compared in the first
-    earlier = f"""
-        exists(sequence(0, {REGISTERS // BAND - 1}), i -> i < a.band
-          AND slice(a.signature, i * {BAND} + 1, {BAND}) = slice(b.signature, i * {BAND} + 1, {BAND}))
-    """
-    # registers that agree estimate the similarity; three standard errors are left free
-    agree = F.expr("size(filter(zip_with(a.signature, b.signature, (x, y) -> x = y), same -> same))")
-    least = REGISTERS * similarity - 3 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
-    across = left.alias("a").join(
-        left.alias("b"),
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.grouped") < F.col("b.grouped"))
-        & (agree >= least)
-        & ~F.expr(earlier)
-        & _alike("a.shingles", "b.shingles", similarity),
-    )
-    more = across.select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b"))
+    links = _linked_to_leaders(members, entries, similarity)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        found = np.array(links_between_groups(rows, similarity), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    blocks = _blocks_to_compare(members, links).join(entries, "entry")
+    more = blocks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
     final = connected_components(links.unionByName(more)).toDF("least", "component")
     of_text = equal.join(final, "least", "left").select(
