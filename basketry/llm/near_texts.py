@@ -211,18 +211,19 @@ def group_near_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("entry"), F.col(text_col).cast("string"))
     sketches = cut_lineage(rows.mapInArrow(_sketch, _SKETCH))
     equal = sketches.groupBy("digest").agg(F.min("entry").alias("least"))
-    entries = sketches.join(equal.select(F.col("least").alias("entry")), "entry")
     bands = [
         F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(REGISTERS // BAND)
     ]
-    members = entries.select(
-        "entry", F.size("shingles").alias("size"), F.posexplode(F.array(*bands)).alias("band", "bucket")
+    members = (
+        sketches.select("entry", "signature", F.size("shingles").alias("size"))
+        .join(equal.select(F.col("least").alias("entry")), "entry")
+        .select("entry", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     )
     leaders = members.groupBy("bucket").agg(F.min("entry").alias("leader"), F.count("*").alias("n"))
     members = cut_lineage(members.join(leaders.where("n > 1").drop("n"), "bucket"))
     # from here on only entries that share a bucket matter
     entries = cut_lineage(
-        entries.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
+        sketches.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
     )
     links = _linked_to_leaders(members, entries, similarity)
 
