@@ -1,6 +1,7 @@
 """Link near-equal embeddings through an index of nearest reference points.
 
-Some vectors serve as pivots. Each vector is described by its nearest pivots
+Some vectors serve as pivots, no two of them alike, so that the members of a
+large group of near copies share their nearest pivots. Each vector is described by its nearest pivots
 in order and entered in their inverted lists. Two vectors that share enough
 lists are candidates, and their cosine decides. Equal vectors are one entry.
 A long list is cut into blocks whose pairs are separate tasks, and a task
@@ -14,12 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from basketry.llm.components import connected_components
 from basketry.llm.lineage import cut_lineage
 
-_ENTRY = "entry long, label string, n long, pivot int, pivots binary, vector binary"
+_ENTRY = "entry long, label string, n long, pivot int, lowest int, pivots binary, vector binary"
 _FOUND = "entry long, links long, root long"
 
 
@@ -36,6 +38,21 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.n
     return np.take_along_axis(some, order, axis=1).astype(np.int32)
 
 
+def spread_pivots(sample: np.ndarray, most: int, cosine: float, listed: int) -> np.ndarray:
+    """At most ``most`` of the sampled unit vectors, no two at ``cosine`` or above.
+
+    Those that the sample lists most often come first.
+    """
+    chosen, free = [], np.ones(len(sample), dtype=bool)
+    while free.any() and len(chosen) < most:
+        chosen.append(int(free.argmax()))
+        free &= sample @ sample[chosen[-1]] < cosine
+        free[chosen[-1]] = False
+    pivots = sample[chosen]
+    times = np.bincount(nearest_pivots(sample, pivots, listed).ravel(), minlength=len(pivots))
+    return pivots[np.argsort(-times, kind="stable")]
+
+
 def link_block(pivot: int, left: pd.DataFrame, right: pd.DataFrame, cosine: float, shared: int):
     """Boolean matrix of the links between two blocks of one pivot's list.
 
@@ -87,10 +104,11 @@ def link_near_vectors(
     compared, at ``cosine`` or above. ``n_links`` counts the vectors linked
     directly, ``component_id`` is the least id that links can reach. Vectors
     that are null, empty, zero or hold null or non-finite components link with
-    nothing. Ids must be unique and not null. Pivots are a sample of at most
-    ``most_pivots`` vectors, one for every 500 vectors but 64 at least; each
-    vector enters the lists of its ``listed`` nearest, and pairs that share
-    ``shared`` lists are compared.
+    nothing. Ids must be unique and not null. Pivots are sampled vectors that
+    differ by more than twice the angle of a link: up to one for every 500
+    vectors or 64, if that is more, and ``most_pivots`` at most for each number
+    of dimensions. Each vector enters the lists of its ``listed`` nearest, and
+    pairs that share ``shared`` lists are compared.
     """
     values = F.col(vector_col).cast("array<double>")
     finite = F.forall(
@@ -115,10 +133,15 @@ def link_near_vectors(
         )
     )
     n_pivots = int(min(most_pivots, max(64, entries.count() // 500)))
-    sample = entries.orderBy(F.xxhash64("key"), "key").limit(n_pivots).select("vector").collect()
+    # more than needed, as near copies among them are left out
+    sample = entries.orderBy(F.xxhash64("key"), "key").limit(4 * n_pivots).select("vector")
+    sampled = sample.toArrow()["vector"].combine_chunks()
+    sizes = pc.list_value_length(sampled).to_numpy(zero_copy_only=False)
+    apart = 2 * cosine**2 - 1  # the cosine of twice the angle
     by_size: dict[int, np.ndarray] = {}
-    for size in {len(r["vector"]) for r in sample}:
-        by_size[size] = _unit(np.array([r["vector"] for r in sample if len(r["vector"]) == size]))
+    for size in np.unique(sizes).tolist():
+        values = sampled.filter(pa.array(sizes == size)).flatten().to_numpy().reshape(-1, size)
+        by_size[size] = spread_pivots(_unit(values), n_pivots, apart, listed)
     pivots = vectors.sparkSession.sparkContext.broadcast(by_size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +160,7 @@ def link_near_vectors(
                         "label": np.repeat(part["label"].to_numpy() + f" {size}", times),
                         "n": np.repeat(part["n"].to_numpy(), times),
                         "pivot": lists.ravel(),
+                        "lowest": np.repeat(lists.min(axis=1), times),
                         "pivots": [r.tobytes() for r in lists for _ in range(times)],
                         "vector": [v.tobytes() for v in values for _ in range(times)],
                     }
@@ -144,17 +168,32 @@ def link_near_vectors(
                 yield pa.RecordBatch.from_pandas(out, preserve_index=False)
 
     index = cut_lineage(entries.select("entry", "label", "n", "vector").mapInArrow(describe, _ENTRY))
-    blocks = (
-        index.groupBy("label", "pivot")
+    # Entries of a list with the same lowest pivot meet in that pivot's list. Of a
+    # long list, the most frequent such part is not compared with itself again.
+    lists = (
+        index.groupBy("label", "pivot", "lowest")
         .count()
-        .where("count > 1")
-        .select("label", "pivot", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+        .groupBy("label", "pivot")
+        .agg(F.sum("count").alias("all"), F.max(F.struct("count", "lowest")).alias("most"))
+        .where("all > 1")
+        .withColumn("met", F.when((F.col("all") > block) & (F.col("most.lowest") < F.col("pivot")), F.col("most.lowest")))
+        .withColumn("n_met", F.when(F.col("met").isNotNull(), F.col("most.count")).otherwise(0))
+        .select(
+            "label", "pivot", "met",
+            F.ceil(F.col("n_met") / block).cast("int").alias("met_blocks"),
+            F.ceil((F.col("all") - F.col("n_met")) / block).cast("int").alias("blocks"),
+        )
+    )
+    has_met = F.coalesce(F.col("lowest") == F.col("met"), F.lit(False))
+    own = F.when(has_met, F.expr("pmod(xxhash64(entry), greatest(met_blocks, 1))")).otherwise(
+        F.col("met_blocks") + F.expr("pmod(xxhash64(entry), greatest(blocks, 1))")
     )
-    own = F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int")
     tiles = (
-        index.join(blocks, ["label", "pivot"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        index.join(lists, ["label", "pivot"])
+        .where("blocks > 0")
+        .withColumn("own", own.cast("int"))
+        .withColumn("start", F.when(has_met, F.col("met_blocks")).otherwise(0))
+        .withColumn("other", F.explode(F.expr("sequence(start, met_blocks + blocks - 1)")))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
     )

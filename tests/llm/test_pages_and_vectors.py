@@ -84,3 +84,20 @@ def test_near_vectors_match_all_pairs(spark, block):
     assert all(found[i].n_links <= len(links[i]) for i in links)
     assert all(found[i].component_id == i for i in (1002, 1003, 1004, 1005, 1006, 2000))
     assert found[1008].component_id == 1007
+
+
+def test_links_in_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(16_000, 32))
+    vectors[:8000] = vectors[0] + rng.normal(scale=0.1, size=(8000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pivots = near_vectors.spread_pivots(unit[::5], 64, 0.73, 8)
+    assert len(pivots) == 64 and (np.triu(pivots @ pivots.T, 1) < 0.73).all()
+    rows = spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int"
+    )
+    found = {r.vec_id: r for r in near_vectors.link_near_vectors(rows).collect()}
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert all(found[i].n_links <= n for i, n in enumerate(links))
+    assert sum(r.n_links for r in found.values()) >= 0.97 * links.sum()
+    assert {found[i].component_id for i in range(8000)} == {0}
