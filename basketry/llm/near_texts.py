@@ -30,6 +30,8 @@ BAND = 4  # registers a band: 16 bands find a pair at 0.8 with 99.98 %
 #: Members of a bucket, and shingles in them, that are compared together.
 _BLOCK = 256
 _BLOCK_SHINGLES = 4_000_000
+#: Ids from here on stand for documents without an id.
+MADE_FROM = 1 << 62
 _SKETCH = "entry long, digest binary, shingles array<int>, signature array<int>"
 _SLICE = 256  # texts sketched together
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -197,6 +199,15 @@ def links_between_groups(rows: pa.Table, similarity: float) -> list[tuple[int, i
     return links
 
 
+def text_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The document's id or, if it has none, one made from its text.
+
+    Made ids are above 2^62, so that a copy with an id of its own goes first.
+    """
+    made = F.shiftrightunsigned(F.xxhash64(F.col(text_col).cast("string")), 2).bitwiseOR(F.lit(MADE_FROM))
+    return F.coalesce(F.col(id_col).cast("long"), made)
+
+
 def group_near_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
@@ -205,25 +216,33 @@ def group_near_texts(
     A group holds the documents that links reach, where a link joins equal
     texts (but for case and white space) or texts whose sets of five-word
     shingles have a Jaccard similarity of at least ``similarity``. Null texts
-    and texts without a word are groups of their own. Ids must be unique and
-    not null.
+    and texts without a word are groups of their own. Rows may be repeated,
+    but an id stands for one text. A null id has a null group: give such
+    documents a ``text_key``.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("entry"), F.col(text_col).cast("string"))
-    sketches = cut_lineage(rows.mapInArrow(_sketch, _SKETCH))
-    equal = sketches.groupBy("digest").agg(F.min("entry").alias("least"))
+    sketches = cut_lineage(
+        rows.where("entry IS NOT NULL")
+        .mapInArrow(_sketch, _SKETCH)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # one row stands for all rows with equal texts
+    equal = sketches.groupBy("digest").agg(F.min("entry").alias("least"), F.min("row").alias("row"))
     bands = [
         F.xxhash64(F.lit(b), F.slice("signature", b * BAND + 1, BAND)) for b in range(REGISTERS // BAND)
     ]
     members = (
-        sketches.select("entry", "signature", F.size("shingles").alias("size"))
-        .join(equal.select(F.col("least").alias("entry")), "entry")
-        .select("entry", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+        sketches.select("row", "signature", F.size("shingles").alias("size"))
+        .join(equal.select("row", F.col("least").alias("entry")), "row")
+        .select("row", "entry", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     )
     leaders = members.groupBy("bucket").agg(F.min("entry").alias("leader"), F.count("*").alias("n"))
     members = cut_lineage(members.join(leaders.where("n > 1").drop("n"), "bucket"))
     # from here on only entries that share a bucket matter
     entries = cut_lineage(
-        sketches.select("entry", "shingles", "signature").join(members.select("entry"), "entry", "left_semi")
+        sketches.select("row", "shingles", "signature")
+        .join(members.select("row", "entry").distinct(), "row")
+        .select("entry", "shingles", "signature")
     )
     links = _linked_to_leaders(members, entries, similarity)
 
@@ -238,7 +257,12 @@ def group_near_texts(
     of_text = equal.join(final, "least", "left").select(
         "digest", F.coalesce("component", "least").alias("component")
     )
-    found = sketches.select("entry", "digest").join(of_text, "digest").select("entry", "component")
+    found = (
+        sketches.select("entry", "digest")
+        .join(of_text, "digest")
+        .groupBy("entry")
+        .agg(F.min("component").alias("component"))
+    )
     return (
         docs.select(F.col(id_col))
         .join(found, F.col(id_col) == F.col("entry"), "left")

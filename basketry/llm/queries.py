@@ -39,9 +39,18 @@ def pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group of near-equal texts of every document; one of each group is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    return near_texts.group_near_texts(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    """Group of near-equal texts of every document; one of each group is kept.
+
+    Documents without an id are grouped by a key made from their text.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    keyed = docs.select(near_texts.text_key().alias("key"), "text")
+    made = F.col("key") >= near_texts.MADE_FROM
+    return near_texts.group_near_texts(keyed, "key").select(
+        F.when(~made, F.col("key")).alias("doc_id"),
+        "component_id",
+        (F.col("key") == F.col("component_id")).alias("kept"),
+    )
 
 
 def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-equal texts."""
-    groups = near_texts.group_near_texts(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the least id of each group of near-equal texts.
+
+    Repeated rows stay once. A document without an id stays if none of its
+    near copies has one and its text's key is the least.
+    """
+    keyed = docs.withColumn("_key", near_texts.text_key())
+    groups = near_texts.group_near_texts(keyed, "_key")
+    first = groups.where("_key = component_id").select("_key")
+    once = keyed.dropDuplicates(["_key", "text"])
+    return once.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

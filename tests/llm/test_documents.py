@@ -54,6 +54,20 @@ def test_near_texts_match_all_pairs(spark, made_up, medium_dir):
         assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_one_row_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(str(rng.randrange(10**6)) for _ in range(80)) for _ in range(4))
+    # made up for the test: a load that was repeated, and documents without an id
+    rows = [(1, a)] * 3 + [(2, a + " more")] * 2 + [(3, b), (None, b), (None, c), (None, c), (4, None), (5, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_texts.group_near_texts(docs.where("doc_id IS NOT NULL")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1)] * 3 + [(2, 1)] * 2 + [(3, 3), (4, 4), (5, 5)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (3, b), (None, c), (4, None), (5, d)])
+
+
 def test_quality_measures_match_plain_python(spark, made_up):
     references = quality.language_references(made_up)
     rows = quality.judge_quality(made_up, references).collect()
