@@ -25,6 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     others stays as it is.
     """
     model = language.train_languages(docs, ~held_out())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_language(docs, model, F.col("text"))["lang"]
     return docs.where(found != language.UNKNOWN)
 

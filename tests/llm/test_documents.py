@@ -115,6 +115,17 @@ def test_language_of_odd_texts(spark, made_up):
     assert nothing.decide(None) == ("und", 0.0)
 
 
+def test_documents_without_a_language_label_stay(spark, medium_dir):
+    import corpus_pipeline
+
+    docs = read_table(spark, medium_dir, "documents").where("text RLIKE '[a-z]'").select("doc_id", "text", "lang")
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    odd = spark.createDataFrame([(-1, None, None), (-2, "?! 12", None)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, unnamed.union(odd), "")
+    assert kept.count() == docs.count() == kept.where("doc_id >= 0 AND lang IS NULL").count()
+    assert corpus_pipeline.keep_good_text(spark, kept, "").count() > 0.7 * docs.count()
+
+
 def test_toxic_words_are_learned_from_examples_and_unlabelled_text(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("klmnop", k=4)) for _ in range(200)]
