@@ -21,14 +21,18 @@ from basketry.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised.
 
-    These are null and empty texts and those without a letter. ``lang`` of the
-    others stays as it is.
+    These are null and empty texts and those without a letter. A null ``lang``
+    of the others becomes the recognised language, so that the next stage
+    compares them with it; it stays null if no document names one to learn from.
     """
     model = language.train_languages(docs, ~held_out())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict_language(docs, model, F.col("text"))["lang"]
-    return docs.where(found != language.UNKNOWN)
+    found = language.predict_language(docs, model, F.col("text"))
+    # a one-row inline keeps the filter from running the prediction again
+    judged = docs.select("*", F.inline(F.array(found)).alias("_found", "_score"))
+    filled = judged.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_found"))
+    return filled.select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

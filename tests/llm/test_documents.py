@@ -124,6 +124,10 @@ def test_documents_without_a_language_label_stay(spark, medium_dir):
     kept = corpus_pipeline.keep_known_languages(spark, unnamed.union(odd), "")
     assert kept.count() == docs.count() == kept.where("doc_id >= 0 AND lang IS NULL").count()
     assert corpus_pipeline.keep_good_text(spark, kept, "").count() > 0.7 * docs.count()
+    some = docs.withColumn("lang", F.when(~held_out(), F.col("lang")))
+    filled = corpus_pipeline.keep_known_languages(spark, some.union(odd), "").withColumnRenamed("lang", "found")
+    right = filled.join(docs, "doc_id").agg(F.avg((F.col("lang") == F.col("found")).cast("int")), F.count("*"))
+    assert right.first()[0] > 0.97 and right.first()[1] == docs.count()
 
 
 def test_toxic_words_are_learned_from_examples_and_unlabelled_text(spark):
