@@ -5,12 +5,15 @@ equally often on the same pages as the rest of its part of the template, so
 elements fall into classes by their occurrence vectors: how often each page
 has them. A vector is never gathered; a sum of hashes over (page, count)
 stands for it, which a hot host's pages add up in parts. The classes nest by
-their elements' paths. The innermost element that carries the article becomes
-the host's slot, and each page's text is read from that slot.
+their elements' paths. Blocks of text have vectors too: one that comes with the
+class of an element around it, on every page the same, is part of the template
+and no article. What changes is read, from the host's article element if it has
+one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -35,7 +38,7 @@ _WORDS = re.compile(r"[a-z]+")
 _RAW = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object"}
 #: Elements that hold navigation, forms and other matter around an article.
 _AROUND = {"head", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
-#: Words in class, id and role names that mark the same.
+#: Words in class, id and role names that suggest the same.
 _AROUND_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "cookie", "cookies", "consent", "disqus", "footer", "header", "masthead",
@@ -52,13 +55,22 @@ _INLINE = {
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: An opening tag of these ends an open element of the same kind.
 _SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Elements whose names say nothing about what they hold.
+_NEVER_AROUND = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _ARTICLE = r"(?:^|/)(?:article|main)(?:\.[^/]*)?$"
+#: Ends the path of an element whose names suggest surroundings.
+_SUSPECT = "!"
+#: A text is part of the template from so many pages on.
+_LEAST_PAGES = 3
 
 
-def _is_around(tag: str, names: set[str], inside_article: bool) -> bool:
-    if tag == "header":
-        return not inside_article
-    return tag in _RAW or tag in _AROUND or bool(names & _AROUND_NAMES)
+def _is_around(tag: str, inside_article: bool) -> bool:
+    return tag in _RAW or tag in _AROUND or (tag == "header" and not inside_article)
+
+
+def _is_suspect(tag: str, names: set[str], inside_article: bool) -> bool:
+    marks = names & _AROUND_NAMES
+    return bool(marks)
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
@@ -66,7 +78,8 @@ def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
 
     Yields (path, None) for every block element that opens and (path, text)
     for every block of text, with character references decoded and white space
-    made single. A page that breaks off inside a tag loses that tag.
+    made single. Paths of elements whose names suggest surroundings end in "!".
+    A page that breaks off inside a tag loses that tag.
     """
     stack: list[tuple[str, str, bool]] = []  # tag, path, around the article
     text: list[str] = []
@@ -91,8 +104,9 @@ def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
         if not m["end"] and "=" in m["rest"]:
             names = {w for v in _NAMES.findall(m["rest"]) for w in _WORDS.findall(v.lower())}
         open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-        around = _is_around(tag, names, any(t in ("article", "main") for t, _, _ in stack))
-        if tag in _INLINE and open_at is None and not (around and not m["end"]):
+        inside = any(t in ("article", "main") for t, _, _ in stack)
+        around, suspect = _is_around(tag, inside) or _is_suspect(tag, names, inside), False
+        if tag in _INLINE and open_at is None and not ((around or suspect) and not m["end"]):
             continue
         yield from flush()
         if m["end"]:
@@ -102,7 +116,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
             if tag in _SELF_ENDING and stack and stack[-1][0] == tag:
                 stack.pop()
             above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-            label = ".".join([tag, *sorted(names)[:2]])
+            label = ".".join([tag, *sorted(names)[:2]]) + _SUSPECT * suspect
             path = f"{above}/{label}" if above else label
             stack.append((tag, path, hidden or around))
             if not (hidden or around):
@@ -114,10 +128,16 @@ def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
     yield from flush()
 
 
-def page_elements(html: str) -> dict[str, list[int]]:
+def text_id(path: str, text: str) -> int:
+    """Stands for a block of text at its place."""
+    digest = hashlib.blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8)
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def page_elements(blocks: list[tuple[str, str | None]]) -> dict[str, list[int]]:
     """For every element path how often it opens and the characters below it."""
     found: dict[str, list[int]] = {}
-    for path, block in text_blocks(html):
+    for path, block in blocks:
         if block is None:
             found.setdefault(path, [0, 0])[0] += 1
             continue
@@ -127,76 +147,137 @@ def page_elements(html: str) -> dict[str, list[int]]:
     return found
 
 
-def main_text(html: str, slot: str | None) -> str:
-    """Text blocks below the slot, one a line.
+def _own_slot(own: dict[str, list[int]]) -> tuple[str, list[str]]:
+    """Slot and carriers of a single page."""
+    most = max((chars for _, chars in own.values()), default=0)
+    slot = max(
+        own,
+        key=lambda p: (bool(re.search(_ARTICLE, p)), _SUSPECT not in p, own[p][1], p.count("/"), p),
+        default="",
+    )
+    return slot, [p for p, (_, chars) in own.items() if _SUSPECT in p and 2 * chars > most]
+
+
+def main_text(
+    html: str, slot: str | None, carriers: list[str] | None = None, fixed: list[int] | None = None
+) -> str:
+    """Text blocks below the slot, one a line, without those of the template.
 
-    A page without the host's slot is read by its own best element.
+    Elements whose names suggest surroundings are left out unless they hold the
+    slot or one of the ``carriers``. ``fixed`` are the ids of the template's
+    texts. A page without the host's slot is read by its own best element.
     """
-    blocks = [b for b in text_blocks(html)]
+    blocks = list(text_blocks(html))
     if slot is None or all(p != slot for p, b in blocks if b is None):
-        own = page_elements(html)
-        slot = max(
-            own, key=lambda p: (bool(re.search(_ARTICLE, p)), own[p][1], p.count("/"), p), default=""
-        )
-    inside = slot + "/"
-    return "\n".join(b for p, b in blocks if b and (p == slot or p.startswith(inside) or not slot))
+        slot, carriers = _own_slot(page_elements(blocks))
+    holders = [f"{p}/" for p in [slot, *(carriers or [])]]
+    left_out = set(fixed or [])
+
+    def shown(path: str) -> bool:
+        ends = [m.end() for m in re.finditer(f"{_SUSPECT}(?=/|$)", path)]
+        return all(any(h.startswith(f"{path[:e]}/") for h in holders) for e in ends)
+
+    return "\n".join(
+        b
+        for p, b in blocks
+        if b and (not slot or f"{p}/".startswith(f"{slot}/")) and shown(p) and text_id(p, b) not in left_out
+    )
+
+
+def _page_parts(html: str) -> list[dict]:
+    """Elements and texts of a page with their counts, for the host's classes."""
+    blocks = list(text_blocks(html))
+    texts: dict[tuple[str, int], list[int]] = {}
+    for path, block in blocks:
+        if block:
+            part = texts.setdefault((path, text_id(path, block)), [0, 0])
+            part[0] += 1
+            part[1] += len(block)
+    page = text_id("", "\n".join(b for _, b in blocks if b))
+    parts = [(p, None, n, c) for p, (n, c) in page_elements(blocks).items()]
+    parts += [(p, t, n, c) for (p, t), (n, c) in texts.items()]
+    return [{"page": page, "path": p, "text": t, "n": n, "chars": c} for p, t, n, c in parts]
 
 
 def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Host and the path of the element that holds its articles (``slot``).
+    """Host, the element that holds its articles (``slot``), ``carriers`` and ``fixed``.
 
     An element counts if it is on at least half of the pages that have the
     host's most common element. Of these, ``article`` and ``main`` elements
     go first, then those with most text below them; the innermost wins.
+    ``carriers`` are elements that hold most of the host's text although their
+    names suggest surroundings. ``fixed`` are the ids of texts that belong to
+    the template. It is empty if they are most of the host's text, as its pages
+    are then versions of one article.
     """
+    part = pa.struct(
+        [("page", pa.int64()), ("path", pa.string()), ("text", pa.int64()), ("n", pa.int32()), ("chars", pa.int64())]
+    )
 
-    @arrow_udf("array<struct<path:string,n:int,chars:long>>")
-    def elements(column: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                [{"path": p, "n": n, "chars": c} for p, (n, c) in page_elements(h.as_py() or "").items()]
-                for h in column
-            ],
-            pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32()), ("chars", pa.int64())])),
-        )
+    @arrow_udf("array<struct<page:long,path:string,text:long,n:int,chars:long>>")
+    def parts(column: pa.Array) -> pa.Array:
+        return pa.array([_page_parts(h.as_py() or "") for h in column], pa.list_(part))
 
-    seen = (
+    seen = cut_lineage(
         pages.select(
-            url_host(F.col(url_col)).alias("host"),
-            F.xxhash64(url_col, html_col).alias("page"),
-            elements(F.col(html_col).cast("string")).alias("elements"),
+            url_host(F.col(url_col)).alias("host"), parts(F.col(html_col).cast("string")).alias("parts")
         )
-        .select("host", "page", F.inline("elements"))
-        .groupBy("host", "path")
+        .select("host", F.inline("parts"))
+        .groupBy("host", "path", "text")
         .agg(
             # halves of a hash, so that sums stay exact and cannot overflow soon
             F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector"),
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
+            (F.min("page") < F.max("page")).alias("differ"),
         )
+        .where(F.col("text").isNull() | (F.col("differ") & (F.col("pages") >= _LEAST_PAGES)))
     )
-    classes = seen.groupBy("host", "vector", "pages").agg(
-        F.max(
-            F.struct(
-                F.rlike("path", F.lit(_ARTICLE)).alias("article"),
-                "chars",
-                F.size(F.split("path", "/")).alias("depth"),
-                "path",
-            )
-        ).alias("best")
+    elements = seen.where("text IS NULL")
+    best = F.struct(
+        F.rlike("path", F.lit(_ARTICLE)).alias("article"),
+        (~F.contains("path", F.lit(_SUSPECT))).alias("plain"),
+        "chars",
+        F.size(F.split("path", "/")).alias("depth"),
+        "path",
     )
+    classes = elements.groupBy("host", "vector", "pages").agg(F.max(best).alias("best"))
     most = classes.groupBy("host").agg(
         F.max("pages").alias("host_pages"),
-        F.max(F.struct("best.article", "pages", "best")).alias("article"),
+        F.max("best.chars").alias("host_chars"),
+        F.max(F.struct("best.article", "best.plain", "pages", "best")).alias("article"),
         F.max(F.struct("pages", "best")).alias("other"),
     )
     common_article = F.col("article.article") & (2 * F.col("article.pages") >= F.col("host_pages"))
-    return most.select(
+    slots = most.select(
         "host",
+        "host_chars",
         F.when(common_article, F.col("article.best.path"))
         .otherwise(F.col("other.best.path"))
         .alias("slot"),
     )
+    carriers = (
+        elements.where(F.contains("path", F.lit(_SUSPECT)))
+        .join(slots, "host")
+        .where("2 * chars > host_chars")
+        .groupBy("host")
+        .agg(F.collect_set("path").alias("carriers"))
+    )
+    around = elements.select("host", "vector", F.concat("path", F.lit("/")).alias("above"))
+    fixed = (
+        seen.where("text IS NOT NULL")
+        .join(around, ["host", "vector"])
+        .where(F.startswith(F.concat("path", F.lit("/")), F.col("above")))
+        .groupBy("host", "text")
+        .agg(F.first("chars").alias("chars"))
+        .groupBy("host")
+        .agg(F.collect_set("text").alias("fixed"), F.sum("chars").alias("fixed_chars"))
+    )
+    return (
+        slots.join(carriers, "host", "left")
+        .join(fixed, "host", "left")
+        .select("host", "slot", "carriers", F.expr("IF(2 * fixed_chars <= host_chars, fixed, NULL)").alias("fixed"))
+    )
 
 
 def extract_main_text(
@@ -208,16 +289,15 @@ def extract_main_text(
     ``most_broadcast`` hosts are sent to every executor; more are joined by
     host. A column of that name in ``pages`` is replaced.
     """
-    slots = cut_lineage(deduce_slots(pages, url_col, html_col).toDF("_host", "_slot"))
+    slots = cut_lineage(deduce_slots(pages, url_col, html_col).toDF("_host", "_slot", "_carriers", "_fixed"))
     if slots.count() <= most_broadcast:
         slots = F.broadcast(slots)
 
     @arrow_udf("string")
-    def extract(htmls: pa.Array, slots: pa.Array) -> pa.Array:
-        rows = zip(htmls.to_pylist(), slots.to_pylist())
-        return pa.array([main_text(h or "", s) for h, s in rows], pa.string())
+    def extract(htmls: pa.Array, slots: pa.Array, carriers: pa.Array, fixed: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (htmls, slots, carriers, fixed)))
+        return pa.array([main_text(h or "", *template) for h, *template in rows], pa.string())
 
     joined = pages.join(slots, url_host(F.col(url_col)) == F.col("_host"), "left")
-    return joined.withColumn("main_text", extract(F.col(html_col).cast("string"), F.col("_slot"))).drop(
-        "_host", "_slot"
-    )
+    found = extract(F.col(html_col).cast("string"), F.col("_slot"), F.col("_carriers"), F.col("_fixed"))
+    return joined.withColumn("main_text", found).drop("_host", "_slot", "_carriers", "_fixed")

@@ -51,6 +51,20 @@ def test_main_text_of_pages_from_one_template(spark):
     assert all(r.main_text == r.expected for r in found), found
 
 
+def test_texts_of_the_template_are_left_out(spark):
+    def page(i):
+        return (
+            f"<body><div><p>All rights reserved</p></div><div><h2>Title {i}</h2><p>Text number {i} of this host, long enough"
+            "</p></div><div>Terms of use</div></body>"
+        )
+
+    rows = [(f"http://t.org/{i}", page(i), f"Title {i}\nText number {i} of this host, long enough") for i in range(5)]
+    # copies of one article: nothing tells its text from the template
+    rows += [(f"http://c.org/{i}", "<body><p>one</p><p>two</p></body>", "one\ntwo") for i in range(5)]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string")
+    assert all(r.main_text == r.expected for r in main_text.extract_main_text(pages).collect())
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(20, 60)] + [(7, 3), (9, 9)]
