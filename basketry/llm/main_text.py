@@ -70,7 +70,7 @@ def _is_around(tag: str, inside_article: bool) -> bool:
 
 def _is_suspect(tag: str, names: set[str], inside_article: bool) -> bool:
     marks = names & _AROUND_NAMES
-    return bool(marks)
+    return tag not in _NEVER_AROUND and bool(marks - {"header"} if inside_article else marks)
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
@@ -105,7 +105,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
             names = {w for v in _NAMES.findall(m["rest"]) for w in _WORDS.findall(v.lower())}
         open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
         inside = any(t in ("article", "main") for t, _, _ in stack)
-        around, suspect = _is_around(tag, inside) or _is_suspect(tag, names, inside), False
+        around, suspect = _is_around(tag, inside), _is_suspect(tag, names, inside)
         if tag in _INLINE and open_at is None and not ((around or suspect) and not m["end"]):
             continue
         yield from flush()

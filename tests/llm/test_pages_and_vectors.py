@@ -65,6 +65,22 @@ def test_texts_of_the_template_are_left_out(spark):
     assert all(r.main_text == r.expected for r in main_text.extract_main_text(pages).collect())
 
 
+def test_names_do_not_hide_the_article(spark):
+    article = "<h1 class='entry-header'>Title {0}</h1><p>Text {0} is the article</p>"
+    shells = [
+        "<body class='no-sidebar'>{}<div class='ad'>Buy {{0}}</div></body>",
+        "<body><article class='post comments-open'>{}<div class='ad'>Buy {{0}}</div></article></body>",
+        "<body><div class='post share-enabled'>{}</div><div class='ad'>Buy {{0}}</div></body>",
+    ]
+    rows = [
+        (f"http://h{k}.org/{i}", shell.format(article).format(i), f"Title {i}\nText {i} is the article")
+        for k, shell in enumerate(shells)
+        for i in range(4)
+    ]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string")
+    assert all(r.main_text == r.expected for r in main_text.extract_main_text(pages).collect())
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(20, 60)] + [(7, 3), (9, 9)]
