@@ -3,8 +3,9 @@
 A store "has a file" when the ticket data holds rows of ``{id}_Tran.csv``.
 Jobs that change the registry write the new registry (and, for the request
 log, the files created and removed) to a folder under the work folder; the
-inputs stay untouched. Removing a store's data is recorded as a removed
-file, which readers of the store data leave out.
+inputs stay untouched, so that a repeated job gives the same result. Jobs that
+remove stores also write the data without them, as a data folder that every
+other job can read (``data_after_delete``, ``data_after_requests``).
 """
 
 from __future__ import annotations
@@ -31,6 +32,29 @@ def admin_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{work_root(spark)}/stores/{code_version()}-{key}"
 
 
+def data_after_delete(spark: SparkSession, data_dir: str) -> str:
+    """Data folder that ``remove_stores`` leaves."""
+    return f"{admin_folder(spark, data_dir)}/data_after_delete"
+
+
+def data_after_requests(spark: SparkSession, data_dir: str) -> str:
+    """Data folder that ``apply_store_requests`` leaves."""
+    return f"{admin_folder(spark, data_dir)}/data_after_requests"
+
+
+def _write_data(spark: SparkSession, data_dir: str, target: str, removed: DataFrame, registry: DataFrame) -> None:
+    """Write the input tables without the lines of removed store files."""
+    lines = tables.read_table(spark, data_dir, "ticket_text")
+    kept = {
+        "ticket_text": lines.join(removed.select("source_file").distinct(), "source_file", "left_anti"),
+        "store_registry": registry,
+    }
+    for name in ("product_catalog", "category_names", "upload_lines"):
+        kept[name] = tables.read_table(spark, data_dir, name)
+    for name, table in kept.items():
+        table.write.mode("overwrite").parquet(tables.table_path(target, name))
+
+
 def list_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.list_stores(spark, tables.store_registry(spark, data_dir), _files(spark, data_dir))
 
@@ -52,8 +76,8 @@ def register_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge delete requests; the accepted ones are recorded as removed
-    registry rows and removed store files."""
+    """Judge delete requests; the accepted ones are recorded as removed store
+    files, and the data is written without their registry rows and tickets."""
     judged = ops.remove_stores(tables.store_requests(spark, data_dir), tables.store_registry(spark, data_dir))
     folder = admin_folder(spark, data_dir)
     removed = judged.where("ok").select("id_tienda", v.store_file_name(F.col("id_tienda")).alias("source_file"))
@@ -62,12 +86,18 @@ def remove_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.select(F.col("id_tienda").cast("int").alias("id_tienda")), "id_tienda", "left_anti"
     )
     registry.write.mode("overwrite").parquet(f"{folder}/registry_after_delete")
+    removed = spark.read.parquet(f"{folder}/removed_by_delete")
+    registry = spark.read.parquet(f"{folder}/registry_after_delete")
+    _write_data(spark, data_dir, data_after_delete(spark, data_dir), removed, registry)
     return judged
 
 
 def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all requests in time order; write the final registry and the
-    created and removed store files."""
+    """Replay all requests in time order; write the final registry, the created
+    and removed store files, and the data without the tickets of removed files.
+
+    A store created again after its removal starts without tickets.
+    """
     replay = ops.apply_store_requests(
         tables.store_requests(spark, data_dir),
         tables.store_registry(spark, data_dir),
@@ -93,4 +123,7 @@ def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files.where(F.col("action") == "create").write.mode("overwrite").parquet(f"{folder}/files_created")
     files.where(F.col("action") == "delete").write.mode("overwrite").parquet(f"{folder}/files_removed")
+    removed = spark.read.parquet(f"{folder}/files_removed")
+    registry = spark.read.parquet(f"{folder}/registry")
+    _write_data(spark, data_dir, data_after_requests(spark, data_dir), removed, registry)
     return done.select("request_id", "action", "id_tienda", "ok", "errores")

@@ -274,3 +274,32 @@ def test_dedup_drops_identical_uploads_in_later_batches(spark, small_dir, tmp_pa
     streams.run_dedup_ingest(spark, landing_source(spark, str(landing), spark_schema), registered, out, cp)
     kept = {r.upload_id for r in spark.read.parquet(f"{out}/first_deliveries").select("upload_id").distinct().collect()}
     assert kept == {1, 3, 4}
+
+
+def test_tickets_of_removed_stores_are_gone(spark, small_dir, tmp_path):
+    from basketry.plans import stores as jobs
+    from basketry.sources import tables
+
+    data = str(tmp_path)
+    for name in ("product_catalog", "category_names", "upload_lines"):
+        tables.read_table(spark, small_dir, name).write.parquet(tables.table_path(data, name))
+    lines = tables.ticket_text(spark, small_dir).where("source_file = '103_Tran.csv'")
+    own = lines.withColumn("source_file", F.lit("900_Tran.csv"))
+    own = own.withColumn("value", F.regexp_replace("value", r"\|103\|", "|900|"))
+    lines.union(own).write.parquet(tables.table_path(data, "ticket_text"))
+    registry = spark.createDataFrame([(900, "Nueva")], "id_tienda int, nombre string")
+    registry.write.parquet(tables.table_path(data, "store_registry"))
+    requests = spark.sql(
+        "SELECT 1L request_id, timestamp'2024-01-01' requested_at, 'delete' action, 900L id_tienda, '' nombre"
+    )
+    requests.write.parquet(tables.table_path(data, "store_requests"))
+
+    def sold(folder):
+        return {r.id_tienda for r in batch.por_dia(spark, folder).select("id_tienda").distinct().collect()}
+
+    assert sold(data) == {103, 900}
+    for job, left in ((jobs.remove_stores, jobs.data_after_delete), (jobs.apply_store_requests, jobs.data_after_requests)):
+        assert [r.ok for r in job(spark, data).collect()] == [True]
+        assert sold(left(spark, data)) == {103}
+        assert tables.ticket_text(spark, left(spark, data)).count() == lines.count()
+        assert tables.store_registry(spark, left(spark, data)).count() == 0
