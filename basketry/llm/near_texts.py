@@ -171,31 +171,37 @@ def _blocks_to_compare(members: DataFrame, links: DataFrame) -> DataFrame:
 def links_between_groups(rows: pa.Table, similarity: float) -> list[tuple[int, int]]:
     """Links that join the groups in a pair of blocks, without those that add nothing.
 
-    Members are compared by their registers first, which estimate the
-    similarity, then by their shingles. Three standard errors are left free.
-    A pair that shares several buckets is compared in the first.
+    All members are compared by their shingles. A pair that shares several
+    buckets is compared in the first.
     """
     entry, grouped, block = (rows[c].to_numpy().copy() for c in ("entry", "grouped", "block"))
     signature = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, REGISTERS)
-    sets = [s.values.to_numpy() for s in rows["shingles"]]
-    size = np.array([len(s) for s in sets])
+    shingles = rows["shingles"].combine_chunks()
+    size = shingles.value_lengths().to_numpy().astype(np.int64)
+    ends = np.cumsum(size)
+    starts = ends - size
+    names, places = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    held = np.zeros(len(names), dtype=np.int32)
     earlier = rows["band"][0].as_py() * BAND
-    least = REGISTERS * similarity - 3 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
     one_block = rows["low"][0] == rows["high"][0]
     links = []
     for i in range(len(entry) - 1):
-        same = signature[i + 1 :] == signature[i]
-        likely = (same.sum(axis=1) >= least) & (grouped[i + 1 :] != grouped[i])
+        likely = grouped[i + 1 :] != grouped[i]
         likely &= np.minimum(size[i + 1 :], size[i]) >= similarity * np.maximum(size[i + 1 :], size[i])
         likely &= one_block | (block[i + 1 :] != block[i])
-        found = np.flatnonzero(likely)
-        met = same[found, :earlier].reshape(len(found), earlier // BAND, BAND).all(axis=2).any(axis=1)
-        for j in found[~met] + i + 1:
+        found = np.flatnonzero(likely) + i + 1
+        same = signature[found, :earlier] == signature[i, :earlier]
+        found = found[~same.reshape(len(found), earlier // BAND, BAND).all(axis=2).any(axis=1)]
+        if not len(found):
+            continue
+        own = places[starts[i] : ends[i]]
+        held[own] = 1
+        both = np.add.reduceat(held[places[ends[i] :]], starts[i + 1 :] - ends[i])[found - i - 1]
+        held[own] = 0
+        for j in found[both >= similarity * (size[i] + size[found] - both)]:
             if grouped[j] != grouped[i]:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if both >= similarity * (size[i] + size[j] - both):
-                    links.append((entry[i], entry[j]))
-                    grouped[grouped == grouped[j]] = grouped[i]
+                links.append((entry[i], entry[j]))
+                grouped[grouped == grouped[j]] = grouped[i]
     return links
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,14 @@ def test_near_texts_match_all_pairs(spark, made_up, medium_dir):
         assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_texts_with_different_repeat_counts_are_compared():
+    sets = [list(range(100)), list(range(8, 108)), list(range(500, 600))]
+    apart = [[k] * near_texts.REGISTERS for k in range(3)]  # no register agrees
+    columns = {"entry": [1, 2, 3], "grouped": [1, 2, 3], "block": [0] * 3, "low": [0] * 3, "high": [0] * 3, "band": [0] * 3}
+    rows = pa.table(columns | {"signature": pa.array(apart, pa.list_(pa.int32())), "shingles": pa.array(sets, pa.list_(pa.int32()))})
+    assert near_texts.links_between_groups(rows, 0.8) == [(1, 2)]
+
+
 def test_one_row_of_each_group_stays(spark):
     import corpus_pipeline
 
