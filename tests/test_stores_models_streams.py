@@ -283,7 +283,7 @@ def test_tickets_of_removed_stores_are_gone(spark, small_dir, tmp_path):
     data = str(tmp_path)
     for name in ("product_catalog", "category_names", "upload_lines"):
         tables.read_table(spark, small_dir, name).write.parquet(tables.table_path(data, name))
-    lines = tables.ticket_text(spark, small_dir).where("source_file = '103_Tran.csv'")
+    lines = tables.ticket_text(spark, small_dir).where("source_file = '103_Tran.csv' AND contains(value, '|103|')")
     own = lines.withColumn("source_file", F.lit("900_Tran.csv"))
     own = own.withColumn("value", F.regexp_replace("value", r"\|103\|", "|900|"))
     lines.union(own).write.parquet(tables.table_path(data, "ticket_text"))
