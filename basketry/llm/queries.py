@@ -8,8 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from basketry.llm import language, main_text, merges, near_texts, near_vectors, packing, quality, token_counts, toxicity, url_rules
+from basketry.llm import (
+    hard_negatives,
+    language,
+    main_text,
+    merges,
+    mixing,
+    near_texts,
+    near_vectors,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from basketry.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
+from basketry.llm.vectors import of_usual_length, whole_numbers
 from basketry.sources.tables import read_table
 
 #: Hosts and path prefixes with what to do about them.
@@ -21,6 +36,8 @@ URL_RULES = [
 ]
 TOKEN_LIMIT = 1024
 TOXIC_FROM = 0.3
+#: Weights of the sources in order of their names, repeating.
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def held_out() -> Column:
@@ -132,3 +149,46 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules).drop("url")
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, in steps of 1/256.
+
+    Every seventh embedding counts as of the next label, so that the labels are
+    not just the clusters of the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"),
+        label.cast("long").alias("label"),
+        whole_numbers(F.col("embedding"), 256).alias("vector"),
+    )
+    return hard_negatives.mine_hard_negatives(of_usual_length(vectors, "vector"), F.col("id") % 50 == 0)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = mixing.mix_sources(docs, F.col("doc_id"), F.col("source"), F.col("text"), SOURCE_WEIGHTS)
+    taken = mix.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return taken.drop("row")
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/1024, along its leading components."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whole_numbers(F.col("embedding"), 1024, 100_000).alias("vector")
+    )
+    vectors = of_usual_length(vectors, "vector")
+    model = whitening.fit_whitening(vectors.select("vector"))
+    found = vectors.select("vec_id", whitening.whiten(F.col("vector"), model).alias("found"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
