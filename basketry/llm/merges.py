@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from basketry.llm.tokenizer_files import CACHED_UNITS, LONGEST_CACHED, byte_symbols, read_tokenizer
+from basketry.llm.tokenizer_files import LONGEST_CACHED, byte_symbols, read_tokenizer
 
 #: What the vocabulary counts as one word; white space separates and vanishes.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -29,6 +29,8 @@ _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _NO_RANK = np.iinfo(np.int32).max
 #: Texts encoded together.
 _SLICE = 512
+#: Encoded units that a worker keeps, about 50 MB; it starts afresh beyond that.
+_CACHED_UNITS = 250_000
 
 _codecs: dict[int, WordCodec] = {}
 
@@ -133,7 +135,7 @@ class WordCodec:
         return {u: v for u, v in found.items() if len(u) > LONGEST_CACHED}
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.units) > CACHED_UNITS:
+        if len(self.units) > _CACHED_UNITS:
             self.units = {s: self.units[s] for s in self.special}
         split = [self._units(t) for t in texts]
         new = set().union(*split).difference(self.units)
@@ -154,6 +156,21 @@ def word_codec(tokenizer_json: str) -> WordCodec:
     return _codecs[key]
 
 
+def _encode(codec: WordCodec, texts: pa.Array) -> pa.Array:
+    ids = codec.encode_batch([t or "" for t in texts.to_pylist()])
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def _decode(codec: WordCodec, ids: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(i.as_py() or ()) for i in ids], pa.string())
+
+
+def _over_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
+    parts = [function(column.slice(at, _SLICE)) for at in range(0, len(column), _SLICE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def encode_text(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """Ids (array of int) of every whole text; null and empty texts give no ids."""
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
@@ -162,13 +179,7 @@ def encode_text(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = word_codec(tokenizer.value)
         for column in batches:
-            parts = []
-            for at in range(0, len(column), _SLICE):
-                texts = [t or "" for t in column.slice(at, _SLICE).to_pylist()]
-                ids = codec.encode_batch(texts)
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield _over_slices(lambda texts: _encode(codec, texts), column, pa.list_(pa.int32()))
 
     return encode(text.cast("string"))
 
@@ -181,6 +192,29 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = word_codec(tokenizer.value)
         for column in batches:
-            yield pa.array([codec.decode(i.as_py() or ()) for i in column], pa.string())
+            yield _decode(codec, column)
 
     return decode(ids)
+
+
+def encode_and_decode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """Struct of ``ids``, as ``encode_text`` gives them, and the text ``decoded`` from them.
+
+    One worker does both with one vocabulary, which takes half the memory of two steps.
+    """
+    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    names = ["ids", "decoded"]
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = word_codec(tokenizer.value)
+
+        def encode_slice(texts: pa.Array) -> pa.Array:
+            ids = _encode(codec, texts)
+            return pa.StructArray.from_arrays([ids, _decode(codec, ids)], names)
+
+        for column in batches:
+            yield _over_slices(encode_slice, column, kind)
+
+    return both(text.cast("string"))

@@ -110,14 +110,14 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    path = tokenizer_path(WORD_BPE)
-    encoded = docs.select("doc_id", merges.encode_text(spark, F.col("text"), path).alias("ids"))
-    decoded = encoded.withColumn("decoded", merges.decode_ids(spark, F.col("ids"), path))
-    return decoded.select(
+    found = docs.select(
+        "doc_id", merges.encode_and_decode(spark, F.col("text"), tokenizer_path(WORD_BPE)).alias("found")
+    )
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

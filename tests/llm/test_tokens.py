@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import defaultdict
 
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm import merges, packing, token_counts
+from basketry.llm import merges, packing, queries, token_counts
 from basketry.llm.tokenizer_files import BYTE_BPE, WORD_BPE, read_tokenizer, tokenizer_path
+from basketry.sources.tables import read_table
 
 TEXTS = [
     None, "", " ", "\n", "a", "a  b", " a\n\n b ", "x\t \ty", "don't we'll 'RE", "aaaaaaa aaaa",
@@ -106,3 +108,16 @@ def test_empty_table(spark, table):
     assert packing.pack_documents(none, tokenizer_path(BYTE_BPE)).count() == 0
     assert none.select(merges.encode_text(spark, F.col("text"), tokenizer_path(WORD_BPE))).count() == 0
     assert os.path.basename(tokenizer_path(BYTE_BPE, "folder")) == BYTE_BPE
+
+
+def test_digests_of_ids_and_decoded_texts(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small_dir, "documents").collect()}
+    library = _library(WORD_BPE)
+    rows = queries.encode_and_decode(spark, small_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert r.n_tokens == len(ids)
+        assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
