@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
@@ -105,7 +106,9 @@ class WordCodec:
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.table = MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
+        named = model["vocab"] | self.special
+        self.tokens = np.full(max(named.values()) + 1, "", dtype=object)
+        self.tokens[list(named.values())] = list(named)
         self._split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.units: dict[str, bytes] = {
             s: np.int32(i).tobytes() for s, i in self.special.items()
@@ -143,9 +146,9 @@ class WordCodec:
         get = self.units.__getitem__ if not long else lambda u: self.units.get(u) or long.get(u, b"")
         return [np.frombuffer(b"".join(map(get, units)), dtype=np.int32) for units in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Vocabulary entries joined by one blank, as a tokenizer without decoder does."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(self.tokens[ids].tolist())
 
 
 def word_codec(tokenizer_json: str) -> WordCodec:
@@ -163,7 +166,8 @@ def _encode(codec: WordCodec, texts: pa.Array) -> pa.Array:
 
 
 def _decode(codec: WordCodec, ids: pa.Array) -> pa.Array:
-    return pa.array([codec.decode(i.as_py() or ()) for i in ids], pa.string())
+    ends = np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())
+    return pa.array(map(codec.decode, np.split(ids.flatten().to_numpy(), ends[:-1])), pa.string())
 
 
 def _over_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
@@ -192,7 +196,7 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = word_codec(tokenizer.value)
         for column in batches:
-            yield _decode(codec, column)
+            yield _over_slices(lambda ids: _decode(codec, ids), column, pa.string())
 
     return decode(ids)
 
