@@ -26,7 +26,7 @@ MOST_REPEATS = 3
 #: Words of a block, at most; a block has more than half of it.
 BLOCK_WORDS = 4096
 #: Documents summed up in one task, about.
-_BUCKET_ROWS = 1 << 15
+_BUCKET_ROWS = 1 << 12
 #: Slots of one source that one task writes down.
 _CHUNK_SLOTS = 1 << 16
 #: Largest table of sources that is sent to every task.
