@@ -3,14 +3,13 @@
 Every aggregation here is decomposable (count, sum, min, max) and Spark
 combines it map-side before the shuffle, so a hot key such as the counter
 client 1000 or the largest store is reduced to one row per task before it
-moves. The only distinct count (categories per client) is planned by Spark as
-a pre-aggregation on (store, client, category), which is at most 50 rows per
-client, so it does not skew either.
+moves. The categories of a client are counted in a set of 50 bits, which also
+combines map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import iso_week_label, weekday_name
@@ -59,6 +58,14 @@ def por_categoria(units: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def category_set(categories: str) -> Column:
+    """An array of category ids (1..50) as the bits of one number.
+
+    Sets are then united by ``bit_or``, which tasks do before the shuffle.
+    """
+    return F.expr(f"aggregate({categories}, 0L, (bits, c) -> bits | shiftleft(1L, c))")
+
+
 def client_table(tickets: DataFrame, keys=("id_tienda", "id_cliente")) -> DataFrame:
     """Lifetime figures per client key from tickets with their baskets.
 
@@ -67,17 +74,10 @@ def client_table(tickets: DataFrame, keys=("id_tienda", "id_cliente")) -> DataFr
     n_transacciones / (dias_activos / 7).
     """
     keys = list(keys)
-    exploded = tickets.select(
-        *keys,
-        "fecha",
-        "cantidad",
-        F.posexplode("categorias").alias("pos", "id_categoria"),
-    )
-    first = F.col("pos") == 0
-    agg = exploded.groupBy(*keys).agg(
-        F.count(F.when(first, F.lit(1))).alias("n_transacciones"),
-        F.sum(F.when(first, F.col("cantidad"))).alias("unidades"),
-        F.count_distinct("id_categoria").alias("n_categorias"),
+    agg = tickets.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_transacciones"),
+        F.sum("cantidad").alias("unidades"),
+        F.bit_count(F.bit_or(category_set("categorias"))).cast("bigint").alias("n_categorias"),
         F.min("fecha").alias("fecha_min"),
         F.max("fecha").alias("fecha_max"),
     )

@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.aggregates import category_set
+from basketry.operators.joins import broadcast_if_small
+from basketry.operators.validation import BASE_STORES
+
 MIN_CONFIDENCE = 0.08
 RULES_PER_ANTECEDENT = 25
 MIN_BASKETS = 100
@@ -201,6 +205,46 @@ def recommend_for_clients(
     )
 
 
+def recommend_for_requests(
+    requests: DataFrame, baskets: DataFrame, rules: DataFrame, categories: DataFrame, n: int = RECOMMENDATIONS
+) -> DataFrame:
+    """Up to n new categories for each request about one client.
+
+    A request has its own ``tiendas`` (null: the base stores) and dates
+    (``fecha_min``, ``fecha_max``; null: open). The baskets of the clients asked about
+    are first united per client, store and day, as bits of one number, so a client
+    with a tenth of all tickets has few rows when its requests are joined.
+    """
+    base = F.array(*[F.lit(s) for s in BASE_STORES])
+    asked = requests.select(
+        "request_id", "id_cliente", F.coalesce("tiendas", base).alias("tiendas"), "fecha_min", "fecha_max"
+    )
+    # Few clients asked about are looked up in a broadcast set before the shuffle.
+    clients = broadcast_if_small(asked.select("id_cliente").distinct())
+    days = (
+        baskets.join(clients, "id_cliente", "left_semi")
+        .groupBy("id_cliente", "id_tienda", "fecha")
+        .agg(F.bit_or(category_set("categorias")).alias("bits"))
+    )
+    inside = (
+        F.exists("tiendas", lambda t: t.eqNullSafe(F.col("id_tienda")))
+        & (F.col("fecha_min").isNull() | (F.col("fecha") >= F.col("fecha_min")))
+        & (F.col("fecha_max").isNull() | (F.col("fecha") <= F.col("fecha_max")))
+    )
+    bought = asked.join(days, "id_cliente").where(inside).groupBy("request_id", "id_cliente").agg(F.bit_or("bits").alias("bits"))
+    weight = F.col("lift").cast("decimal(14,4)") * F.col("confidence").cast("decimal(5,4)")
+    rule = F.broadcast(rules.select("antecedent", "consequent", weight.alias("w")))  # at most 50 x 25 rows
+    antecedent = F.explode(F.expr("filter(sequence(1, 50), c -> getbit(bits, c) = 1)")).alias("antecedent")
+    candidates = bought.select("*", antecedent).join(rule, "antecedent").where("getbit(bits, consequent) = 0")
+    scores = candidates.groupBy("request_id", "id_cliente", "consequent").agg(F.sum("w").alias("score"))
+    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("consequent").asc())
+    top = scores.withColumn("rango", F.row_number().over(w).cast("int")).where(F.col("rango") <= n)
+    return top.join(F.broadcast(categories), top.consequent == categories.id_categoria, "left").select(
+        "request_id", "id_cliente", "rango", F.col("consequent").alias("id_categoria"), "nombre_categoria",
+        F.round("score", 3).cast("double").alias("score"),
+    )
+
+
 def recommend_for_categories(rules: DataFrame, categories: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     """For each antecedent category, its n consequents with highest lift."""
     w = Window.partitionBy("antecedent").orderBy(F.col("lift").desc(), F.col("consequent").asc())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,8 +125,8 @@ def renumber_clusters(assigned: DataFrame) -> DataFrame:
     return assigned.withColumn("cluster_id", cluster_id).drop("raw_id")
 
 
-def assign_clusters(z: DataFrame, centroids=DEFAULT_CENTROIDS) -> DataFrame:
-    """Nearest given centroid (squared Euclidean), ties to the lower index."""
+def assign_clusters(z: DataFrame, centroids=DEFAULT_CENTROIDS, keep: list[str] | None = None) -> DataFrame:
+    """Keys, kept columns and the nearest given centroid (squared Euclidean), ties to the lower index."""
     dists = [
         sum(((F.col(zc) - F.lit(float(c[j]))) ** 2 for j, zc in enumerate(Z_FEATURES)), F.lit(0.0))
         for c in centroids
@@ -134,7 +135,43 @@ def assign_clusters(z: DataFrame, centroids=DEFAULT_CENTROIDS) -> DataFrame:
     idx = F.lit(len(dists) - 1)
     for i in range(len(dists) - 2, -1, -1):
         idx = F.when(dists[i] == best, F.lit(i)).otherwise(idx)
-    return z.select(*KEYS, idx.cast("int").alias("cluster_id"), best.alias("distancia2"))
+    return z.select(*KEYS, *(keep or []), idx.cast("int").alias("cluster_id"), best.alias("distancia2"))
+
+
+def centroids_of(assigned: DataFrame) -> list[list[float]]:
+    """Mean z values of the members of each cluster, in order of cluster_id."""
+    rows = assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in Z_FEATURES]).orderBy("cluster_id").collect()
+    return [[r[c] for c in Z_FEATURES] for r in rows]
+
+
+def place_clients(clients: DataFrame, scaling: dict[str, tuple[float, float]], centroids: list[list[float]]) -> DataFrame:
+    """Assign clients that a model has not seen, by its scaling and centroids alone.
+
+    A feature that was constant among the model's clients is only shifted.
+    """
+    fixed = {c: (mean, deviation or 1.0) for c, (mean, deviation) in scaling.items()}
+    return assign_clusters(scale_features(clients, fixed), centroids, keep=Z_FEATURES).drop("distancia2")
+
+
+def compare_cluster_counts(z: DataFrame, counts: list[int], restarts: int = 5) -> list[tuple[int, float, float]]:
+    """Spread within the clusters and silhouette for several cluster counts.
+
+    The silhouette uses squared distances, whose means follow from each cluster's
+    sums, so no pairs of clients are compared. A count needs ten clients a cluster
+    and as many different ones as clusters.
+    """
+    data = _vectors(z).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clients, different = data.count(), data.select(*Z_FEATURES).distinct().limit(max(counts)).count()
+        silhouette = ClusteringEvaluator(distanceMeasure="squaredEuclidean")
+        found = []
+        for k in counts:
+            if clients >= 10 * k and different >= k:
+                model = fit_kmeans(z, k, restarts=restarts)
+                found.append((k, float(model.summary.trainingCost), silhouette.evaluate(model.transform(data))))
+        return found
+    finally:
+        data.unpersist()
 
 
 def pca_axes(z: DataFrame) -> np.ndarray:

@@ -34,11 +34,6 @@ def store_file_name(store: Column) -> Column:
     return F.concat(store.cast("string"), F.lit("_Tran.csv"))
 
 
-def stores_with_file(ticket_text: DataFrame) -> DataFrame:
-    """Distinct store files present in the ticket data (source_file)."""
-    return ticket_text.select("source_file").distinct()
-
-
 def registered_stores(spark, registry: DataFrame, files: DataFrame) -> DataFrame:
     """Base stores plus registry stores whose ticket file has rows."""
     base = spark.createDataFrame([(s,) for s in BASE_STORES], "id_tienda int")
@@ -302,9 +297,11 @@ def accepted_lines(uploads: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def append_positions(accepted: DataFrame, ticket_text: DataFrame) -> DataFrame:
+def append_positions(accepted: DataFrame, files: DataFrame) -> DataFrame:
     """Store-file rows for accepted lines, numbered after each file's last line.
 
+    ``files`` has the last ``line_no`` of every ``source_file``, or all lines.
+
     Uploads go in order of received_at then upload_id, lines in line order.
     The offset of an upload inside its file is a running total over the
     per-upload line counts (one row per upload), and the position inside
@@ -320,7 +317,7 @@ def append_positions(accepted: DataFrame, ticket_text: DataFrame) -> DataFrame:
     offsets = uploads_lines.select(
         "upload_id", "source_file", F.coalesce(F.sum("_lines").over(w), F.lit(0)).alias("_before")
     )
-    last = ticket_text.groupBy("source_file").agg(F.max("line_no").alias("_last"))
+    last = files.groupBy("source_file").agg(F.max("line_no").alias("_last"))
     offsets = per_upload(offsets.join(last, "source_file", "left"))
     return ranked.join(offsets, "upload_id").select(
         "source_file",

@@ -7,18 +7,22 @@ jobs (parsing, dimensions) run straight from the input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.operators import aggregates
+from basketry.functions import text
+from basketry.operators import aggregates, insights, parse
+from basketry.operators.tickets import CATEGORY_ID_STORES
 from basketry.plans import build
 from basketry.plans.pipeline import pipeline
+from basketry.sources import tables
 
 
 def parse_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable store-file lines as typed tickets with id source_file:line_no."""
-    from basketry.operators.parse import parse_ticket_lines as parse
-
-    return parse(pipeline(spark, data_dir).raw_lines)
+    return parse.parse_ticket_lines(pipeline(spark, data_dir).raw_lines)
 
 
 def batch_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +104,23 @@ def peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def valley_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three quietest dates over all stores."""
     return aggregates.valley_days(_table(spark, data_dir, "por_dia"))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who come back, by month of their first ticket and months since."""
+    return insights.client_retention(_table(spark, data_dir, "por_tx"))
+
+
+def items_without_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold that no table counts, as the catalogue gives them no category."""
+    p = pipeline(spark, data_dir)
+    tickets = parse.parse_ticket_lines(p.raw_lines).where(~F.col("id_tienda").isin(list(CATEGORY_ID_STORES)))
+    listed = tables.product_catalog(spark, data_dir).where("row_no != 1")
+    return insights.items_without_category(
+        tickets, p.sku_map, listed.select(text.parse_int(F.col("sku"), "bigint").alias("id_producto"))
+    )
+
+
+def forecast_store_tickets(spark: SparkSession, data_dir: str, lo: dt.date = dt.date(2024, 6, 3)) -> DataFrame:
+    """Daily tickets of each store for four weeks from a date on, next to the real ones."""
+    return insights.forecast_store_tickets(_table(spark, data_dir, "por_dia"), lo)

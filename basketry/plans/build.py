@@ -141,11 +141,12 @@ class Warehouse:
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Hash of this library's source, part of the warehouse key: tables
-    written by other code are never read as current."""
+    """Hash of the source that makes the tables, part of the warehouse key:
+    tables written by other code are never read as current."""
     h = hashlib.sha256()
     pkg = pathlib.Path(__file__).resolve().parent.parent
-    for f in sorted(pkg.rglob("*.py")):
+    parts = ("functions", "operators", "plans", "sources", "streaming")
+    for f in sorted(f for part in parts for f in (pkg / part).rglob("*.py")):
         h.update(str(f.relative_to(pkg)).encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:12]

@@ -1,12 +1,13 @@
 """Upload ingestion jobs: infer the store, validate, accept or quarantine,
 append, and rebuild everything from the enlarged store data.
 
-Store data is the read-only ticket_text input plus an ``appended`` table of
-accepted upload lines written by :func:`ingest_store_upload`, partitioned by
-store file. Refused uploads go whole to a ``quarantine`` table; the capped
-error lists to ``errors``. All of it lives in an ingest folder under the
-session's work folder, keyed by the inputs, and each run rewrites its own
-tables, so running a job twice gives the same result.
+Accepted upload lines are written to an ``appended`` table, partitioned by
+store file, and :func:`data_with_uploads` is the data folder that shows them
+behind the original lines: every other job can run on it. Refused uploads go
+whole to a ``quarantine`` table; the capped error lists to ``errors``. All of it
+lives in an ingest folder under the session's work folder, keyed by the inputs,
+and each run rewrites its own tables, so running a job twice gives the same
+result.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import validation as v
+from basketry.operators import messages, validation as v
+from basketry.operators.dashboard import DEFAULT_FILTER, DashboardFilter
 from basketry.plans.build import build_aggregates, code_version, warehouse_for
 from basketry.session import work_root
 from basketry.sources import fs, tables
+from basketry.sources.store_data import open_view
 
 
 class StoredChecks:
@@ -34,7 +37,7 @@ class StoredChecks:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self.uploads = tables.upload_lines(spark, data_dir)
-        self.ticket_text = tables.ticket_text(spark, data_dir)
+        self.files = open_view(spark, data_dir).file_table(spark)
         folder = f"{ingest_folder(spark, data_dir)}/checks"
         marker = f"{folder}/_CHECKS_SUCCESS"
 
@@ -46,8 +49,7 @@ class StoredChecks:
         with _upload_checks_lock:
             build = not fs.exists(spark, marker)
             if build:
-                files = v.stores_with_file(self.ticket_text)
-                registered = v.registered_stores(spark, tables.store_registry(spark, data_dir), files)
+                registered = v.registered_stores(spark, tables.store_registry(spark, data_dir), self.files)
             self.inferred = stored("inferred", v.infer_store(self.uploads, registered) if build else None)
             self.checked = stored(
                 "checked", v.validate_lines(self.uploads, self.inferred) if build else None
@@ -113,7 +115,7 @@ def append_store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines numbered after their store file's last line, appended
     to the store data (the ``appended`` table, partitioned by file)."""
     c = _upload_checks(spark, data_dir)
-    rows = v.append_positions(c.accepted, c.ticket_text)
+    rows = v.append_positions(c.accepted, c.files)
     path = f"{ingest_folder(spark, data_dir)}/appended"
     rows.write.mode("overwrite").partitionBy("source_file").parquet(path)
     return spark.read.parquet(path).select("source_file", "line_no", "value", "upload_id")
@@ -144,13 +146,12 @@ def ingest_store_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-file lines after ingestion: ticket_text plus appended lines."""
-    path = f"{ingest_folder(spark, data_dir)}/appended"
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
+def data_with_uploads(spark: SparkSession, data_dir: str) -> str:
+    """Data folder that shows the accepted uploads behind the original lines."""
+    folder = ingest_folder(spark, data_dir)
+    if not fs.exists(spark, f"{folder}/appended/_SUCCESS"):
         append_store_lines(spark, data_dir)
-    appended = spark.read.parquet(path).select("source_file", "line_no", "value")
-    return tables.ticket_text(spark, data_dir).unionByName(appended)
+    return open_view(spark, data_dir).with_lines(spark, f"{folder}/appended").save(spark, f"{folder}/data")
 
 
 def reprocess_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,23 @@ def reprocess_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketry.plans.models import train_models_on
 
     ingest_store_upload(spark, data_dir).collect()
-    wh = warehouse_for(spark, data_dir, extra_key="with-uploads")
-    build_aggregates(spark, data_dir, force=True, raw=store_data(spark, data_dir), warehouse=wh)
+    enlarged = data_with_uploads(spark, data_dir)
+    wh = warehouse_for(spark, enlarged)
+    build_aggregates(spark, enlarged, force=True, warehouse=wh)
     train_models_on(spark, wh, force=True)
     return wh.read("meta")
+
+
+def dashboard_after_uploads(spark: SparkSession, data_dir: str, f: DashboardFilter = DEFAULT_FILTER) -> DataFrame:
+    """Append the accepted uploads, rebuild the tables and return the figures of
+    all ten dashboard result sets over the enlarged data."""
+    from basketry.plans.figures import dashboard_figures
+
+    ingest_store_upload(spark, data_dir).collect()
+    return dashboard_figures(spark, data_with_uploads(spark, data_dir), f)
+
+
+def validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error list of every refused upload as messages for its sender."""
+    c = _upload_checks(spark, data_dir)
+    return messages.validation_messages(c.errors, c.inferred, c.report, c.checked)

@@ -7,19 +7,23 @@ the jobs that profile, label or plot segments read the saved assignment.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import aggregates, insights
 from basketry.operators import rules as rules_ops
 from basketry.operators import segmentation as seg
 from basketry.operators.dashboard import DEFAULT_FILTER, DashboardFilter
 from basketry.operators.sampling import exact_sample
-from basketry.plans.build import Warehouse, ensure_warehouse
+from basketry.plans.build import Warehouse, build_aggregates, ensure_warehouse, warehouse_for
+from basketry.plans.ingest import accepted_lines
 from basketry.plans.pipeline import pipeline
 from basketry.sources import fs
+from basketry.sources.tables import recommendation_requests
 
 SAMPLE_BASKETS = 80_000
 SCATTER_POINTS = 800
@@ -117,10 +121,11 @@ def _fit_segmentation(spark: SparkSession, wh: Warehouse) -> None:
     out = seg.renumber_clusters(assigned)
     out = seg.project(out, axes, keep=out.columns)
     out.write.mode("overwrite").parquet(wh.path("segmentacion_clientes"))
+    out = wh.read_any("segmentacion_clientes")
     model.write().overwrite().save(wh.path("models/kmeans"))
     info = {
         "scaling": {c: {"mean": mean, "deviation": sd} for c, (mean, sd) in scaling.items()},
-        "centroids_z": [list(map(float, c)) for c in model.clusterCenters()],
+        "centroids_z": seg.centroids_of(out),
         "pca_axes": axes.tolist(),
         "training_cost": float(model.summary.trainingCost),
     }
@@ -179,10 +184,11 @@ def sample_scatter(spark: SparkSession, data_dir: str, k: int = SCATTER_POINTS,
 # --- training entry points ----------------------------------------------------
 
 
-def train_models_on(spark: SparkSession, wh: Warehouse, force: bool = False) -> DataFrame:
-    """Fit segmentation and sampled rules over a warehouse and save them.
+def train_models_on(spark: SparkSession, wh: Warehouse, force: bool = False, sampled: bool = True) -> DataFrame:
+    """Fit segmentation and rules over a warehouse and save them.
 
-    The segmentation must succeed (too few clients raise). A rule model that
+    Rules come from the bounded sample of baskets, or from all if not ``sampled``;
+    each kind is saved in a folder of its own. The segmentation must succeed (too few clients raise). A rule model that
     cannot be trained (under 100 multi-category baskets) is recorded in the
     summary instead of failing the job.
     """
@@ -196,17 +202,18 @@ def train_models_on(spark: SparkSession, wh: Warehouse, force: bool = False) ->
         "overwrite"
     ).parquet(wh.path("models/scatter"))
 
-    sample = rules_ops.multi_category_baskets(sample_from(wh))
-    sample.write.mode("overwrite").parquet(wh.path("models/rule_baskets"))
-    baskets = spark.read.parquet(wh.path("models/rule_baskets"))
-    rules = rules_ops.train_rules(baskets)
-    rules.write.mode("overwrite").parquet(wh.path("models/rules"))
-    rules = spark.read.parquet(wh.path("models/rules"))
-    rules_ops.rules_by_antecedent(rules).write.mode("overwrite").parquet(wh.path("models/rules_by_antecedent"))
-    meta = rules_ops.rules_meta(rules, baskets)
-    meta.write.mode("overwrite").parquet(wh.path("models/rules_meta"))
+    folder = wh.path("models" if sampled else "models/full")
+    baskets = sample_from(wh) if sampled else wh.read("canastas")
+    baskets = rules_ops.multi_category_baskets(baskets)
+    if sampled:  # drawn once; all baskets are read where they are
+        baskets.write.mode("overwrite").parquet(f"{folder}/rule_baskets")
+        baskets = spark.read.parquet(f"{folder}/rule_baskets")
+    rules_ops.train_rules(baskets).write.mode("overwrite").parquet(f"{folder}/rules")
+    rules = spark.read.parquet(f"{folder}/rules")
+    rules_ops.rules_by_antecedent(rules).write.mode("overwrite").parquet(f"{folder}/rules_by_antecedent")
+    rules_ops.rules_meta(rules, baskets).write.mode("overwrite").parquet(f"{folder}/rules_meta")
     clients = seg.complete_clients(por_cliente).count()
-    m = spark.read.parquet(wh.path("models/rules_meta")).first()
+    m = spark.read.parquet(f"{folder}/rules_meta").first()
     n_canastas = int(m["n_canastas"])
     summary = [(clients, seg.N_CLUSTERS, n_canastas, int(m["n_reglas"]), n_canastas >= rules_ops.MIN_BASKETS)]
     return spark.createDataFrame(
@@ -219,10 +226,85 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_models_on(spark, _wh(spark, data_dir))
 
 
+def train_models_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the segmentation and the rules of all baskets; summary row."""
+    return train_models_on(spark, _wh(spark, data_dir), sampled=False)
+
+
+def models_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether tables, segmentation and rules are saved; builds and trains nothing."""
+    wh = warehouse_for(spark, data_dir)
+    tables = wh.ready() and wh.counts()["por_tx"] > 0
+    segments = tables and fs.exists(spark, wh.path("models/_SEGMENTATION_SUCCESS"))
+    rules = segments and fs.exists(spark, wh.path("models/rules_meta/_SUCCESS"))
+    rules = rules and spark.read.parquet(wh.path("models/rules_meta")).first()["n_canastas"] >= rules_ops.MIN_BASKETS
+    return spark.createDataFrame(
+        [(tables, segments, rules)], "aggregates_ready boolean, ml_ready boolean, recommender_ready boolean"
+    )
+
+
+def prepare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables, train the models as far as the data allow, and tell what is ready."""
+    try:
+        train_models(spark, data_dir)
+    except seg.TooFewClients:
+        pass  # the status says so
+    return models_ready(spark, data_dir)
+
+
+def recommend_for_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New categories for each request about a client, by its own stores and dates."""
+    return rules_ops.recommend_for_requests(
+        recommendation_requests(spark, data_dir),
+        _wh(spark, data_dir).read("canastas"),
+        train_rules(spark, data_dir),
+        pipeline(spark, data_dir).categories,
+    )
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str, cut: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Recommend from the baskets before a date and count what clients bought from it on."""
+    baskets = _wh(spark, data_dir).read("canastas")
+    past = baskets.where(F.col("fecha") < F.lit(cut))
+    rules = rules_ops.train_rules(rules_ops.multi_category_baskets(past))
+    recommended = rules_ops.recommend_for_clients(past, rules, pipeline(spark, data_dir).categories)
+    return insights.backtest_recommendations(recommended, baskets.where(F.col("fecha") >= F.lit(cut)))
+
+
+def evaluate_cluster_counts(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
+    """Within-cluster spread and silhouette of the clients for several cluster counts."""
+    found = seg.compare_cluster_counts(standardize_features(spark, data_dir), list(counts))
+    return spark.createDataFrame(found, "k int, inercia double, silueta double")
+
+
+def assign_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the clients who first appear in accepted uploads, by the saved model."""
+    wh = ensure_segmentation(spark, data_dir)
+    model = json.loads(fs.read_text(spark, wh.path("models/segmentation.json")))
+    lines = accepted_lines(spark, data_dir).select(
+        F.col("upload_id").cast("string").alias("source_file"),
+        F.col("line_no").cast("bigint").alias("line_no"),
+        F.col("linea").alias("value"),
+    )
+    clients = aggregates.por_cliente(pipeline(spark, data_dir, raw=lines).tickets)
+    new = clients.join(wh.read("por_cliente").select(*seg.KEYS), seg.KEYS, "left_anti")
+    scaling = {c: (s["mean"], s["deviation"]) for c, s in model["scaling"].items()}
+    return seg.place_clients(new, scaling, model["centroids_z"])
+
+
+def segment_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer segment buys more of than the average client."""
+    units = _wh(spark, data_dir).read("lines")
+    return insights.segment_categories(units, segment_customers(spark, data_dir), pipeline(spark, data_dir).categories)
+
+
+def mine_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules from every frequent set of categories."""
+    return insights.mine_category_rules(_baskets(spark, data_dir))
+
+
 def regenerate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forced rebuild of every table, then retraining; the run summary."""
-    from basketry.plans.build import build_aggregates, warehouse_for
-
     wh = warehouse_for(spark, data_dir)
     build_aggregates(spark, data_dir, force=True, warehouse=wh)
     train_models_on(spark, wh, force=True)

@@ -375,6 +375,37 @@ SELECT antecedent AS id_categoria_origen, r AS rango, consequent AS id_categoria
        {_round("lift", 3)} AS score, {_round("confidence", 3)} AS confidence
 FROM ranked JOIN dim d ON d.id_categoria = ranked.consequent WHERE r <= 8"""
 
+RECOMMEND_FOR_CLIENT_IDS = _UNITS + _RULES + f""",
+h AS (SELECT DISTINCT q.request_id, q.id_cliente, unnest(t.categorias) AS c
+      FROM recommendation_requests q JOIN tickets t USING (id_cliente)
+      WHERE list_contains(coalesce(q.tiendas, [102, 103, 107, 110]), t.id_tienda)
+        AND (q.fecha_min IS NULL OR t.fecha >= q.fecha_min) AND (q.fecha_max IS NULL OR t.fecha <= q.fecha_max)),
+cand AS (SELECT h.request_id, h.id_cliente, r.consequent,
+                sum(CAST(r.lift AS DECIMAL(14, 4)) * CAST(r.confidence AS DECIMAL(5, 4))) AS score
+         FROM h JOIN rules r ON r.antecedent = h.c
+         WHERE NOT EXISTS (SELECT 1 FROM h h2 WHERE h2.request_id = h.request_id AND h2.c = r.consequent)
+         GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, consequent) AS INTEGER) AS rango
+           FROM cand)
+SELECT r.request_id, r.id_cliente, r.rango, r.consequent AS id_categoria, d.nombre_categoria, {_round("r.score", 3)} AS score
+FROM ranked r JOIN dim d ON d.id_categoria = r.consequent WHERE r.rango <= 8"""
+
+CLIENT_RETENTION = _UNITS + """,
+m AS (SELECT DISTINCT id_cliente, CAST(date_trunc('month', fecha) AS DATE) AS mes FROM por_tx),
+f AS (SELECT id_cliente, min(mes) AS cohorte FROM m GROUP BY 1),
+n AS (SELECT cohorte, count(*) AS n_cohorte FROM f GROUP BY 1)
+SELECT cohorte, CAST(datediff('month', cohorte, mes) AS INTEGER) AS meses, n_cohorte, count(*) AS n_clientes,
+       count(*) / n_cohorte AS retencion
+FROM m JOIN f USING (id_cliente) JOIN n USING (cohorte) GROUP BY ALL"""
+
+ITEMS_WITHOUT_CATEGORY = _UNITS + """
+SELECT item AS id_producto, count(*) AS n_unidades, count(DISTINCT id_transaccion) AS n_transacciones,
+       list_sort(list(DISTINCT id_tienda)) AS tiendas, min(fecha) AS fecha_min, max(fecha) AS fecha_max,
+       item IN (SELECT id_producto FROM cat_rows WHERE id_producto IS NOT NULL) AS en_catalogo
+FROM (SELECT i.*, i.source_file || ':' || CAST(i.line_no AS VARCHAR) AS id_transaccion FROM items i) i
+WHERE id_tienda <> 102 AND item NOT BETWEEN 1 AND 50 AND item NOT IN (SELECT id_producto FROM sku_map)
+GROUP BY item"""
+
 STANDARDIZE_FEATURES = _UNITS + f""", s AS (SELECT {', '.join(f'avg({x}) AS m_{x}, stddev_pop({x}) AS s_{x}' for x in _FEATS)} FROM por_cliente)
 SELECT id_tienda, id_cliente,
   {', '.join(f'CASE WHEN s_{x} = 0 THEN 0.0 ELSE ({x} - m_{x}) / s_{x} END AS z_{x}' for x in _FEATS)}

@@ -4,24 +4,28 @@ A store "has a file" when the ticket data holds rows of ``{id}_Tran.csv``.
 Jobs that change the registry write the new registry (and, for the request
 log, the files created and removed) to a folder under the work folder; the
 inputs stay untouched, so that a repeated job gives the same result. Jobs that
-remove stores also write the data without them, as a data folder that every
+remove stores also leave a view of the data without them, a data folder that every
 other job can read (``data_after_delete``, ``data_after_requests``).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import stores as ops
 from basketry.operators import validation as v
+from basketry.operators.parse import dedupe_lines
 from basketry.plans.build import code_version
 from basketry.session import work_root
 from basketry.sources import fs, tables
+from basketry.sources.store_data import open_view
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return v.stores_with_file(tables.ticket_text(spark, data_dir))
+    return open_view(spark, data_dir).file_table(spark)
 
 
 def admin_folder(spark: SparkSession, data_dir: str) -> str:
@@ -42,17 +46,9 @@ def data_after_requests(spark: SparkSession, data_dir: str) -> str:
     return f"{admin_folder(spark, data_dir)}/data_after_requests"
 
 
-def _write_data(spark: SparkSession, data_dir: str, target: str, removed: DataFrame, registry: DataFrame) -> None:
-    """Write the input tables without the lines of removed store files."""
-    lines = tables.read_table(spark, data_dir, "ticket_text")
-    kept = {
-        "ticket_text": lines.join(removed.select("source_file").distinct(), "source_file", "left_anti"),
-        "store_registry": registry,
-    }
-    for name in ("product_catalog", "category_names", "upload_lines"):
-        kept[name] = tables.read_table(spark, data_dir, name)
-    for name, table in kept.items():
-        table.write.mode("overwrite").parquet(tables.table_path(target, name))
+def _file_names(stores: DataFrame) -> set[str]:
+    """Store files of a handful of requests."""
+    return {r.source_file for r in stores.select(v.store_file_name(F.col("id_tienda")).alias("source_file")).collect()}
 
 
 def list_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +73,7 @@ def register_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge delete requests; the accepted ones are recorded as removed store
-    files, and the data is written without their registry rows and tickets."""
+    files, and the view left behind lacks their registry rows and tickets."""
     judged = ops.remove_stores(tables.store_requests(spark, data_dir), tables.store_registry(spark, data_dir))
     folder = admin_folder(spark, data_dir)
     removed = judged.where("ok").select("id_tienda", v.store_file_name(F.col("id_tienda")).alias("source_file"))
@@ -86,15 +82,14 @@ def remove_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.select(F.col("id_tienda").cast("int").alias("id_tienda")), "id_tienda", "left_anti"
     )
     registry.write.mode("overwrite").parquet(f"{folder}/registry_after_delete")
-    removed = spark.read.parquet(f"{folder}/removed_by_delete")
-    registry = spark.read.parquet(f"{folder}/registry_after_delete")
-    _write_data(spark, data_dir, data_after_delete(spark, data_dir), removed, registry)
+    view = open_view(spark, data_dir).without(_file_names(spark.read.parquet(f"{folder}/removed_by_delete")))
+    replace(view, registry=f"{folder}/registry_after_delete").save(spark, data_after_delete(spark, data_dir))
     return judged
 
 
 def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all requests in time order; write the final registry, the created
-    and removed store files, and the data without the tickets of removed files.
+    """Replay all requests in time order; write the final registry and a view of
+    the data with created files, empty, and without the tickets of removed ones.
 
     A store created again after its removal starts without tickets.
     """
@@ -118,12 +113,14 @@ def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         last.where("s.registered").select("id_tienda", F.col("s.nombre").alias("nombre"))
     )
     final_registry.write.mode("overwrite").parquet(f"{folder}/registry")
-    files = done.where("ok").select(
-        "request_id", "id_tienda", "action", v.store_file_name(F.col("id_tienda")).alias("source_file")
-    )
-    files.where(F.col("action") == "create").write.mode("overwrite").parquet(f"{folder}/files_created")
-    files.where(F.col("action") == "delete").write.mode("overwrite").parquet(f"{folder}/files_removed")
-    removed = spark.read.parquet(f"{folder}/files_removed")
-    registry = spark.read.parquet(f"{folder}/registry")
-    _write_data(spark, data_dir, data_after_requests(spark, data_dir), removed, registry)
+    removed = _file_names(done.where("ok AND action = 'delete'"))
+    created = _file_names(last.where("s.has_file").join(done.where("ok AND action = 'create'"), "id_tienda", "left_semi"))
+    view = open_view(spark, data_dir).without(removed).with_empty(created)
+    replace(view, registry=f"{folder}/registry").save(spark, data_after_requests(spark, data_dir))
     return done.select("request_id", "action", "id_tienda", "ok", "errores")
+
+
+def store_data_after_admin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-file lines left after all requests, rows loaded twice counted once."""
+    apply_store_requests(spark, data_dir)
+    return dedupe_lines(tables.ticket_text(spark, data_after_requests(spark, data_dir)))

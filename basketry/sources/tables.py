@@ -3,20 +3,31 @@
 A data folder holds one Parquet table per input: the raw lines of the store
 files (``ticket_text``), the product catalog, the category names, the custom
 store registry, store requests and uploaded ticket files. Readers select only
-the columns the jobs use so that Parquet column pruning applies.
+the columns the jobs use so that Parquet column pruning applies. A folder may also
+be a view of changed store data; see :mod:`basketry.sources.store_data`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.sources.store_data import saved_view
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of a data folder, or as a view of changed store data shows it."""
+    view = saved_view(spark, data_dir)
+    if view is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    if name == "ticket_text":
+        return view.lines(spark)
+    if name == "store_registry" and view.registry:
+        return spark.read.parquet(view.registry)
+    return read_table(spark, view.base, name)
 
 
 def ticket_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +60,9 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_lines").select(
         "upload_id", "file_name", "target_store", "received_at", "line_no", "value"
     )
+
+
+def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "recommendation_requests").select(
+        "request_id", "id_cliente", "tiendas", "fecha_min", "fecha_max"
+    )

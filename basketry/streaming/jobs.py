@@ -21,6 +21,7 @@ from basketry.plans.build import code_version, ensure_warehouse
 from basketry.plans.pipeline import pipeline
 from basketry.session import work_root
 from basketry.sources import fs, tables
+from basketry.sources.store_data import ViewLog, open_view
 from basketry.streaming.state import BatchOutput, VersionedState, stream_source
 
 ACCEPTED_SCHEMA = "upload_id bigint, tienda int, line_no int, received_at timestamp, linea string"
@@ -67,10 +68,22 @@ def _validated(batch: DataFrame, registered: DataFrame):
 # --- ingest_stream ------------------------------------------------------------
 
 
+def append_batch(spark: SparkSession, log: ViewLog, batch_id: int, accepted: DataFrame) -> None:
+    """Append a micro-batch's accepted lines to the store data.
+
+    They are numbered after the last lines of the view before the batch, so a
+    batch that runs again writes the same lines and the same view.
+    """
+    view = log.before(batch_id)
+    part = f"{log.folder(batch_id)}/lines"
+    v.append_positions(accepted, view.file_table(spark)).write.mode("overwrite").parquet(part)
+    view.with_lines(spark, part).save(spark, log.folder(batch_id))
+
+
 def run_ingest_stream(spark: SparkSession, uploads: DataFrame, registered: DataFrame, out_root: str,
-                      checkpoint: str, available_now: bool = True):
-    """Validate each arriving upload whole; accepted lines go to
-    ``<out_root>/accepted``, lines of refused uploads to ``<out_root>/quarantine``."""
+                      checkpoint: str, store_data: ViewLog | None = None, available_now: bool = True):
+    """Validate each arriving upload whole; accepted lines go to the store data and
+    to ``<out_root>/accepted``, lines of refused uploads to ``<out_root>/quarantine``."""
     accepted_out = BatchOutput(spark, f"{out_root}/accepted")
     quarantine_out = BatchOutput(spark, f"{out_root}/quarantine")
 
@@ -80,6 +93,8 @@ def run_ingest_stream(spark: SparkSession, uploads: DataFrame, registered: DataF
             inferred, checked, report = _validated(batch, registered)
             errors = v.validation_error_list(inferred, checked, report)
             accepted_out.write(batch_id, v.accepted_lines(batch, report))
+            if store_data:
+                append_batch(spark, store_data, batch_id, accepted_out.read_batch(batch_id))
             quarantine_out.write(batch_id, v.quarantine_lines(batch, checked, report, errors))
         finally:
             batch.unpersist()
@@ -92,14 +107,17 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the accepted lines once all input is processed."""
     folder = stream_folder(spark, data_dir, "ingest")
     registered = _registered(spark, data_dir)
-    run_ingest_stream(spark, stream_source(spark, data_dir, "upload_lines"), registered, folder, f"{folder}/_checkpoint")
+    log = ViewLog(spark, f"{folder}/store_data", open_view(spark, data_dir))
+    run_ingest_stream(
+        spark, stream_source(spark, data_dir, "upload_lines"), registered, folder, f"{folder}/_checkpoint", log
+    )
     return BatchOutput(spark, f"{folder}/accepted").read(ACCEPTED_SCHEMA).select(
         "upload_id", "tienda", "line_no", "received_at", "linea"
     )
 
 
 def _registered(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = v.stores_with_file(tables.ticket_text(spark, data_dir))
+    files = open_view(spark, data_dir).file_table(spark)
     reg = v.registered_stores(spark, tables.store_registry(spark, data_dir), files)
     # The registered-store set is the base stores plus the registry (a few
     # rows); keeping it as a local table spares every micro-batch a scan of
@@ -268,8 +286,8 @@ def upload_fingerprints(accepted: DataFrame) -> DataFrame:
 
 
 def run_dedup_ingest(spark: SparkSession, uploads: DataFrame, registered: DataFrame, out_root: str,
-                     checkpoint: str, available_now: bool = True):
-    """Append only first deliveries; remembered fingerprints are a versioned
+                     checkpoint: str, store_data: ViewLog | None = None, available_now: bool = True):
+    """Append only first deliveries to the store data; remembered fingerprints are a versioned
     state table, so restarts keep them."""
     out = BatchOutput(spark, f"{out_root}/first_deliveries")
     seen = VersionedState(spark, f"{out_root}/seen")
@@ -288,6 +306,8 @@ def run_dedup_ingest(spark: SparkSession, uploads: DataFrame, registered: DataFr
             first = F.row_number().over(Window.partitionBy(*key).orderBy("received_at", "upload_id"))
             keep = new.withColumn("_r", first).where(F.col("_r") == 1).select("upload_id")
             out.write(batch_id, accepted.join(keep, "upload_id", "left_semi"))
+            if store_data:
+                append_batch(spark, store_data, batch_id, out.read_batch(batch_id))
             seen_rows = prints.select(*key)
             if base is not None:
                 seen_rows = seen.read(base).select(*key).unionByName(seen_rows)
@@ -302,8 +322,9 @@ def run_dedup_ingest(spark: SparkSession, uploads: DataFrame, registered: DataFr
 def dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted uploads without re-deliveries of the same content."""
     folder = stream_folder(spark, data_dir, "dedup")
+    log = ViewLog(spark, f"{folder}/store_data", open_view(spark, data_dir))
     run_dedup_ingest(spark, stream_source(spark, data_dir, "upload_lines"), _registered(spark, data_dir),
-                     folder, f"{folder}/_checkpoint")
+                     folder, f"{folder}/_checkpoint", log)
     return BatchOutput(spark, f"{folder}/first_deliveries").read(ACCEPTED_SCHEMA).select(
         "upload_id", "tienda", "line_no", "received_at", "linea"
     )

@@ -43,6 +43,9 @@ class BatchOutput:
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}")
+
     def read(self, schema: str | None = None) -> DataFrame | None:
         if not fs.exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema) if schema else None

@@ -48,6 +48,9 @@ CASES = {
     "rules_meta": (models.rules_meta, reference_sql.RULES_META),
     "recommend_for_clients": (models.recommend_for_clients, reference_sql.RECOMMEND_FOR_CLIENTS),
     "recommend_for_categories": (models.recommend_for_categories, reference_sql.RECOMMEND_FOR_CATEGORIES),
+    "recommend_for_client_ids": (models.recommend_for_client_ids, reference_sql.RECOMMEND_FOR_CLIENT_IDS),
+    "client_retention": (batch.client_retention, reference_sql.CLIENT_RETENTION),
+    "items_without_category": (batch.items_without_category, reference_sql.ITEMS_WITHOUT_CATEGORY),
     "standardize_features": (models.standardize_features, reference_sql.STANDARDIZE_FEATURES),
     "assign_clusters": (models.assign_clusters, reference_sql.ASSIGN_CLUSTERS),
 }
@@ -60,7 +63,11 @@ def test_job_matches_reference_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["ticket_units", "por_cliente", "batch_parse_rejects", "train_rules", "kpis", "recommend_for_clients"]
+    "name",
+    [
+        "ticket_units", "por_cliente", "batch_parse_rejects", "train_rules", "kpis", "recommend_for_clients",
+        "recommend_for_client_ids", "client_retention", "items_without_category",
+    ],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
