@@ -396,7 +396,7 @@ f AS (SELECT id_cliente, min(mes) AS cohorte FROM m GROUP BY 1),
 n AS (SELECT cohorte, count(*) AS n_cohorte FROM f GROUP BY 1)
 SELECT cohorte, CAST(datediff('month', cohorte, mes) AS INTEGER) AS meses, n_cohorte, count(*) AS n_clientes,
        count(*) / n_cohorte AS retencion
-FROM m JOIN f USING (id_cliente) JOIN n USING (cohorte) GROUP BY ALL"""
+FROM m JOIN f USING (id_cliente) JOIN n USING (cohorte) GROUP BY cohorte, mes, n_cohorte"""
 
 ITEMS_WITHOUT_CATEGORY = _UNITS + """
 SELECT item AS id_producto, count(*) AS n_unidades, count(DISTINCT id_transaccion) AS n_transacciones,
