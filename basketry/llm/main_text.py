@@ -1,20 +1,22 @@
 """Extract the main text of web pages by the template their host uses.
 
-Pages of one host come from a template. An element of the template occurs
-equally often on the same pages as the rest of its part of the template, so
-elements fall into classes by their occurrence vectors: how often each page
-has them. A vector is never gathered; a sum of hashes over (page, count)
-stands for it, which a hot host's pages add up in parts. The classes nest by
-their elements' paths. Blocks of text have vectors too: one that comes with the
-class of an element around it, on every page the same, is part of the template
-and no article. What changes is read, from the host's article element if it has
-one.
+Pages of one host come from a template. Its parts occur on the same pages, so
+containers (sections, lists, tables and the like) and blocks of text fall into
+classes by their occurrence vectors: on which pages each is found at its place.
+The words of a block come and go together and are one token. A vector is never
+gathered; a sum of page hashes stands for it, which a hot host's pages add up in
+parts. The classes nest by their places. A container whose whole text is of its
+own class never changes: it belongs to the template, as menus and legal notes do,
+and its text is left out. The slots that remain are read, from the host's article
+element if it has one. Paragraphs are no containers, so a closing line that all
+articles share stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -35,7 +37,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _WORDS = re.compile(r"[a-z]+")
 
 #: Elements whose content is program text, never shown as such.
-_RAW = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object"}
+_RAW = {"script", "style", "template", "noscript", "iframe", "svg", "object", "annotation", "annotation-xml"}
 #: Elements that hold navigation, forms and other matter around an article.
 _AROUND = {"head", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
 #: Words in class, id and role names that suggest the same.
@@ -51,21 +53,30 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
     "font", "i", "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike",
     "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup",
+    "msup", "mtext", "munder", "semantics",
+}
+#: Elements that are lines of the text around them, not containers with a place in the template.
+_FLOW = {
+    "blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p",
+    "pre", "tbody", "td", "tfoot", "th", "thead", "tr",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: An opening tag of these ends an open element of the same kind.
 _SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 #: Elements whose names say nothing about what they hold.
 _NEVER_AROUND = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Places that are an article or hold the whole page, whatever their text.
+_NEVER_FIXED = r"(?:^|/)(?:html|body|main|article)(?:\.[^/]*)?:\d+/$"
 _ARTICLE = r"(?:^|/)(?:article|main)(?:\.[^/]*)?$"
 #: Ends the path of an element whose names suggest surroundings.
 _SUSPECT = "!"
-#: A text is part of the template from so many pages on.
+#: A container is part of the template from so many pages on.
 _LEAST_PAGES = 3
 
 
 def _is_around(tag: str, inside_article: bool) -> bool:
-    return tag in _RAW or tag in _AROUND or (tag == "header" and not inside_article)
+    return tag in _AROUND or (tag == "header" and not inside_article)
 
 
 def _is_suspect(tag: str, names: set[str], inside_article: bool) -> bool:
@@ -73,71 +84,94 @@ def _is_suspect(tag: str, names: set[str], inside_article: bool) -> bool:
     return tag not in _NEVER_AROUND and bool(marks - {"header"} if inside_article else marks)
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, str | None]]:
+def text_blocks(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Elements and shown text of a page outside navigation and the like.
 
-    Yields (path, None) for every block element that opens and (path, text)
-    for every block of text, with character references decoded and white space
-    made single. Paths of elements whose names suggest surroundings end in "!".
-    A page that breaks off inside a tag loses that tag.
+    Yields (path, place, None) for every block element that opens and (path,
+    place, text) for every block of text, with character references decoded and
+    white space made single. The place names the containers around it, each with
+    its number among its like. Paths of elements whose names suggest surroundings
+    end in "!". A page that breaks off inside a tag loses that tag.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path, around the article
+    stack: list[_Open] = []
     text: list[str] = []
-    at = 0
+    at, top = 0, _Open("", "", "", False)
 
     def flush():
         block = " ".join(unescape("".join(text)).split())
         text.clear()
-        if block and not (stack and stack[-1][2]):
-            yield (stack[-1][1] if stack else ""), block
+        around = stack[-1] if stack else top
+        if block and not around.hidden:
+            yield around.path, around.place, block
 
     while m := _TOKEN.search(html, at):
         text.append(html[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if not tag:
-            continue
         if tag == "br":
             text.append(" ")
+        if not tag or tag == "br" or tag in _INLINE:
             continue
-        names = set()
-        if not m["end"] and "=" in m["rest"]:
-            names = {w for v in _NAMES.findall(m["rest"]) for w in _WORDS.findall(v.lower())}
-        open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        around, suspect = _is_around(tag, inside), _is_suspect(tag, names, inside)
-        if tag in _INLINE and open_at is None and not ((around or suspect) and not m["end"]):
+        if tag in _RAW:  # nothing in it is markup but its own end
+            if not m["end"] and not m["rest"].endswith("/"):
+                end = re.compile(rf"</{re.escape(tag)}(?![^\s/>])[^>]*>?", re.IGNORECASE).search(html, at)
+                at = end.end() if end else len(html)
             continue
         yield from flush()
         if m["end"]:
+            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if open_at is not None:
                 del stack[open_at:]
-        elif tag not in _VOID:
-            if tag in _SELF_ENDING and stack and stack[-1][0] == tag:
+            continue
+        if tag in _VOID:
+            continue
+        if tag == "body":  # ends a head left open
+            while stack and stack[-1].tag != "html":
                 stack.pop()
-            above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-            label = ".".join([tag, *sorted(names)[:2]]) + _SUSPECT * suspect
-            path = f"{above}/{label}" if above else label
-            stack.append((tag, path, hidden or around))
-            if not (hidden or around):
-                yield path, None
-            if tag in _RAW:  # nothing in it is markup but its own end
-                end = re.compile(rf"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
-                at = end.start() if end else len(html)
+        elif tag in _SELF_ENDING and stack and stack[-1].tag == tag:
+            stack.pop()
+        names = set()
+        if "=" in m["rest"]:
+            names = {w for v in _NAMES.findall(m["rest"]) for w in _WORDS.findall(v.lower())}
+        above = stack[-1] if stack else top
+        inside = any(e.tag in ("article", "main") for e in stack)
+        name = ".".join([tag, *sorted(names)[:2]])
+        label = name + _SUSPECT * _is_suspect(tag, names, inside)
+        opened = _Open(
+            tag,
+            f"{above.path}/{label}" if above.path else label,
+            above.place if tag in _FLOW else above.inner_place(name),
+            above.hidden or _is_around(tag, inside),
+        )
+        stack.append(opened)
+        if not opened.hidden:
+            yield opened.path, opened.place, None
     text.append(html[at:])
     yield from flush()
 
 
-def text_id(path: str, text: str) -> int:
-    """Stands for a block of text at its place."""
-    digest = hashlib.blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8)
+class _Open:
+    """An element that is open while a page is read."""
+
+    def __init__(self, tag: str, path: str, place: str, hidden: bool):
+        self.tag, self.path, self.place, self.hidden = tag, path, place, hidden
+        self._inner: Counter[str] = Counter()
+
+    def inner_place(self, name: str) -> str:
+        self._inner[name] += 1
+        return f"{self.place}{name}:{self._inner[name]}/"
+
+
+def text_id(*parts: str | int) -> int:
+    """Stands for a text, or a text at its place."""
+    digest = hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8)
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def page_elements(blocks: list[tuple[str, str | None]]) -> dict[str, list[int]]:
+def page_elements(blocks: list[tuple[str, str, str | None]]) -> dict[str, list[int]]:
     """For every element path how often it opens and the characters below it."""
     found: dict[str, list[int]] = {}
-    for path, block in blocks:
+    for path, _, block in blocks:
         if block is None:
             found.setdefault(path, [0, 0])[0] += 1
             continue
@@ -159,19 +193,20 @@ def _own_slot(own: dict[str, list[int]]) -> tuple[str, list[str]]:
 
 
 def main_text(
-    html: str, slot: str | None, carriers: list[str] | None = None, fixed: list[int] | None = None
+    html: str, slot: str | None, carriers: list[str] | None = None, fixed: list[str] | None = None
 ) -> str:
     """Text blocks below the slot, one a line, without those of the template.
 
     Elements whose names suggest surroundings are left out unless they hold the
-    slot or one of the ``carriers``. ``fixed`` are the ids of the template's
-    texts. A page without the host's slot is read by its own best element.
+    slot or one of the ``carriers``. ``fixed`` are the places of the template's
+    containers. A page without the host's slot is read by its own best element.
     """
     blocks = list(text_blocks(html))
-    if slot is None or all(p != slot for p, b in blocks if b is None):
+    if slot is None or all(p != slot for p, _, b in blocks if b is None):
         slot, carriers = _own_slot(page_elements(blocks))
     holders = [f"{p}/" for p in [slot, *(carriers or [])]]
-    left_out = set(fixed or [])
+    slots = {place for p, place, b in blocks if b is None and p == slot}
+    left_out = tuple(f for f in fixed or [] if not any(s != f and s.startswith(f) for s in slots))
 
     def shown(path: str) -> bool:
         ends = [m.end() for m in re.finditer(f"{_SUSPECT}(?=/|$)", path)]
@@ -179,24 +214,27 @@ def main_text(
 
     return "\n".join(
         b
-        for p, b in blocks
-        if b and (not slot or f"{p}/".startswith(f"{slot}/")) and shown(p) and text_id(p, b) not in left_out
+        for p, place, b in blocks
+        if b and (not slot or f"{p}/".startswith(f"{slot}/")) and shown(p) and not place.startswith(left_out)
     )
 
 
 def _page_parts(html: str) -> list[dict]:
-    """Elements and texts of a page with their counts, for the host's classes."""
+    """Elements by path, and containers and texts by place, with their characters."""
     blocks = list(text_blocks(html))
-    texts: dict[tuple[str, int], list[int]] = {}
-    for path, block in blocks:
-        if block:
-            part = texts.setdefault((path, text_id(path, block)), [0, 0])
-            part[0] += 1
-            part[1] += len(block)
-    page = text_id("", "\n".join(b for _, b in blocks if b))
-    parts = [(p, None, n, c) for p, (n, c) in page_elements(blocks).items()]
-    parts += [(p, t, n, c) for (p, t), (n, c) in texts.items()]
-    return [{"page": page, "path": p, "text": t, "n": n, "chars": c} for p, t, n, c in parts]
+    page = text_id("\n".join(b for p, _, b in blocks if b and _SUSPECT not in p))
+    parts = [(p, None, None, c) for p, (_, c) in page_elements(blocks).items()]
+    containers, times = Counter(), Counter()
+    for _, place, block in blocks:
+        if block is None:
+            containers[place] += 0
+            continue
+        times[place, block] += 1
+        parts.append((None, place, text_id(block, times[place, block]), len(block)))
+        for end in re.finditer("/", place):
+            containers[place[: end.end()]] += len(block)
+    parts += [(None, place, None, c) for place, c in containers.items() if place]
+    return [{"page": page, "path": p, "place": at, "text": t, "chars": c} for p, at, t, c in parts]
 
 
 def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -206,15 +244,15 @@ def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     host's most common element. Of these, ``article`` and ``main`` elements
     go first, then those with most text below them; the innermost wins.
     ``carriers`` are elements that hold most of the host's text although their
-    names suggest surroundings. ``fixed`` are the ids of texts that belong to
-    the template. It is empty if they are most of the host's text, as its pages
-    are then versions of one article.
+    names suggest surroundings. ``fixed`` are the places of the template's
+    containers: on at least half of the host's pages and three of them, with the
+    same text on all, while the pages differ elsewhere. Articles are never fixed.
     """
     part = pa.struct(
-        [("page", pa.int64()), ("path", pa.string()), ("text", pa.int64()), ("n", pa.int32()), ("chars", pa.int64())]
+        [("page", pa.int64()), ("path", pa.string()), ("place", pa.string()), ("text", pa.int64()), ("chars", pa.int64())]
     )
 
-    @arrow_udf("array<struct<page:long,path:string,text:long,n:int,chars:long>>")
+    @arrow_udf("array<struct<page:long,path:string,place:string,text:long,chars:long>>")
     def parts(column: pa.Array) -> pa.Array:
         return pa.array([_page_parts(h.as_py() or "") for h in column], pa.list_(part))
 
@@ -223,17 +261,17 @@ def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html")
             url_host(F.col(url_col)).alias("host"), parts(F.col(html_col).cast("string")).alias("parts")
         )
         .select("host", F.inline("parts"))
-        .groupBy("host", "path", "text")
+        .groupBy("host", "path", "place", "text")
         .agg(
             # halves of a hash, so that sums stay exact and cannot overflow soon
-            F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector"),
+            F.sum(F.shiftright(F.xxhash64("page"), 24)).alias("vector"),
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
             (F.min("page") < F.max("page")).alias("differ"),
         )
-        .where(F.col("text").isNull() | (F.col("differ") & (F.col("pages") >= _LEAST_PAGES)))
+        .where(F.col("path").isNotNull() | (F.col("differ") & (F.col("pages") >= _LEAST_PAGES)))
     )
-    elements = seen.where("text IS NULL")
+    elements = seen.where("path IS NOT NULL")
     best = F.struct(
         F.rlike("path", F.lit(_ARTICLE)).alias("article"),
         (~F.contains("path", F.lit(_SUSPECT))).alias("plain"),
@@ -241,10 +279,9 @@ def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         F.size(F.split("path", "/")).alias("depth"),
         "path",
     )
-    classes = elements.groupBy("host", "vector", "pages").agg(F.max(best).alias("best"))
-    most = classes.groupBy("host").agg(
+    most = elements.withColumn("best", best).groupBy("host").agg(
         F.max("pages").alias("host_pages"),
-        F.max("best.chars").alias("host_chars"),
+        F.max("chars").alias("host_chars"),
         F.max(F.struct("best.article", "best.plain", "pages", "best")).alias("article"),
         F.max(F.struct("pages", "best")).alias("other"),
     )
@@ -252,6 +289,7 @@ def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     slots = most.select(
         "host",
         "host_chars",
+        "host_pages",
         F.when(common_article, F.col("article.best.path"))
         .otherwise(F.col("other.best.path"))
         .alias("slot"),
@@ -263,20 +301,28 @@ def deduce_slots(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         .groupBy("host")
         .agg(F.collect_set("path").alias("carriers"))
     )
-    around = elements.select("host", "vector", F.concat("path", F.lit("/")).alias("above"))
+    common = (
+        seen.where("place IS NOT NULL")
+        .join(slots.select("host", "host_pages"), "host")
+        .where("2 * pages >= host_pages")
+    )
+    containers = common.where(
+        F.col("text").isNull() & (F.col("chars") > 0) & ~F.rlike("place", F.lit(_NEVER_FIXED))
+    ).select("host", "vector", F.col("place").alias("container"), F.col("chars").alias("all_chars"))
     fixed = (
-        seen.where("text IS NOT NULL")
-        .join(around, ["host", "vector"])
-        .where(F.startswith(F.concat("path", F.lit("/")), F.col("above")))
-        .groupBy("host", "text")
-        .agg(F.first("chars").alias("chars"))
+        common.where("text IS NOT NULL")
+        .join(containers, ["host", "vector"])
+        .where(F.startswith("place", "container"))
+        .groupBy("host", "container", "all_chars")
+        .agg(F.sum("chars").alias("own_chars"))
+        .where("own_chars = all_chars")
         .groupBy("host")
-        .agg(F.collect_set("text").alias("fixed"), F.sum("chars").alias("fixed_chars"))
+        .agg(F.sort_array(F.collect_set("container")).alias("fixed"))
     )
     return (
         slots.join(carriers, "host", "left")
         .join(fixed, "host", "left")
-        .select("host", "slot", "carriers", F.expr("IF(2 * fixed_chars <= host_chars, fixed, NULL)").alias("fixed"))
+        .select("host", "slot", "carriers", "fixed")
     )
 
 

@@ -65,6 +65,47 @@ def test_texts_of_the_template_are_left_out(spark):
     assert all(r.main_text == r.expected for r in main_text.extract_main_text(pages).collect())
 
 
+def test_text_that_all_articles_of_a_host_share_stays(spark):
+    menu = "<div><ul><li>Home</li><li>About us</li></ul></div>"  # nothing names it as a menu
+    odd = (
+        "<p>A <span class='search-hit'>spark</span> for <math><mi>x</mi><mo>=</mo><mn>2</mn></math> is<script>1</script> lit.</p>"
+    )
+    shells = ["<body>{}<article>{}</article></body>", "<head><title>t</title><body>{}<div>{}</div></body>"]
+    rows = [
+        (
+            f"http://r{k}.org/{i}",
+            shell.format(menu, f"<h1>Soup {i}</h1>{odd}<p>Serve warm.</p>"),
+            f"Soup {i}\nA spark for x=2 is lit.\nServe warm.",
+        )
+        for k, shell in enumerate(shells)
+        for i in range(5)
+    ]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string")
+    found = main_text.extract_main_text(pages).collect()
+    assert [r.main_text for r in found] == [r.expected for r in found]
+    # without the rest of its host nothing tells the menu from the text
+    alone = main_text.extract_main_text(pages.where("url = 'http://r1.org/1'")).first()
+    assert alone.main_text == f"Home\nAbout us\n{alone.expected}"
+
+
+def test_fixed_containers_match_a_plain_comparison(spark):
+    rng = np.random.default_rng(5)
+    texts = ["same", "other", "third"]  # few, so that some containers never change by chance
+    rows = []
+    for i in range(12):
+        parts = [f"<div><p>{texts[rng.integers(0, 1 + k % 3)]}</p><p>end</p></div>" for k in range(7)]
+        rows.append((f"http://f.org/{i}", "<body>" + "".join(parts[: 7 - i % 5]) + f"<p>{i}</p></body>"))
+    pages = spark.createDataFrame(rows, "url string, html string")
+    below: dict[str, list[list[str]]] = {}
+    for _, html in rows:
+        blocks = list(main_text.text_blocks(html))
+        for place in {at for _, at, b in blocks if b is None and "div" in at}:
+            below.setdefault(place, []).append([b for _, at, b in blocks if b and at.startswith(place)])
+    expected = sorted(p for p, seen in below.items() if len(seen) >= 6 and all(t == seen[0] for t in seen))
+    assert 2 <= len(expected) < len(below)
+    assert main_text.deduce_slots(pages).first().fixed == expected
+
+
 def test_names_do_not_hide_the_article(spark):
     article = "<h1 class='entry-header'>Title {0}</h1><p>Text {0} is the article</p>"
     shells = [
