@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from basketry.llm.columns import put_back, set_aside
 from basketry.llm.lineage import cut_lineage
 from basketry.llm.url_rules import url_host
 
@@ -335,6 +336,8 @@ def extract_main_text(
     ``most_broadcast`` hosts are sent to every executor; more are joined by
     host. A column of that name in ``pages`` is replaced.
     """
+    pages, own = set_aside(pages)
+    url_col, html_col = own.get(url_col, url_col), own.get(html_col, html_col)
     slots = cut_lineage(deduce_slots(pages, url_col, html_col).toDF("_host", "_slot", "_carriers", "_fixed"))
     if slots.count() <= most_broadcast:
         slots = F.broadcast(slots)
@@ -346,4 +349,4 @@ def extract_main_text(
 
     joined = pages.join(slots, url_host(F.col(url_col)) == F.col("_host"), "left")
     found = extract(F.col(html_col).cast("string"), F.col("_slot"), F.col("_carriers"), F.col("_fixed"))
-    return joined.withColumn("main_text", found).drop("_host", "_slot", "_carriers", "_fixed")
+    return put_back(joined.withColumn("main_text", found).drop("_host", "_slot", "_carriers", "_fixed"), own)

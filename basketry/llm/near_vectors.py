@@ -23,6 +23,8 @@ from basketry.llm.lineage import cut_lineage
 
 _ENTRY = "entry long, label string, n long, pivot int, lowest int, pivots binary, vector binary"
 _FOUND = "entry long, links long, root long"
+#: Ids from here on stand for vectors without an id.
+_MADE_FROM = 1 << 62
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -104,7 +106,10 @@ def link_near_vectors(
     compared, at ``cosine`` or above. ``n_links`` counts the vectors linked
     directly, ``component_id`` is the least id that links can reach. Vectors
     that are null, empty, zero or hold null or non-finite components link with
-    nothing. Ids must be unique and not null. Pivots are sampled vectors that
+    nothing. Repeated rows link with each other like other equal vectors; different
+    vectors under one id count as one, whose links add up. Vectors without an id
+    are compared as well; ``component_id`` is null if no vector of the group
+    has an id. Pivots are sampled vectors that
     differ by more than twice the angle of a link: up to one for every 500
     vectors or 64, if that is more, and ``most_pivots`` at most for each number
     of dimensions. Each vector enters the lists of its ``listed`` nearest, and
@@ -118,23 +123,29 @@ def link_near_vectors(
         finite & F.exists(values, lambda v: v != 0) & F.col(label_col).isNotNull(), F.lit(False)
     )
     rows = vectors.select(
-        F.col(id_col).alias("id"),
+        F.col(id_col).cast("long").alias("id"),
         F.when(sound, F.col(label_col).cast("string")).alias("label"),
         F.when(sound, values).alias("vector"),
     ).withColumn("key", F.sha2(F.to_json(F.struct("label", "vector")), 256))
+    made_id = F.shiftrightunsigned(F.xxhash64("key"), 2).bitwiseOR(F.lit(_MADE_FROM))
     entries = cut_lineage(
         rows.where("vector IS NOT NULL")
         .groupBy("key")
         .agg(
-            F.min("id").alias("entry"),
+            F.coalesce(F.min("id"), made_id).alias("entry"),
             F.count("*").alias("n"),
             F.first("label").alias("label"),
             F.first("vector").alias("vector"),
         )
     )
-    n_pivots = int(min(most_pivots, max(64, entries.count() // 500)))
-    # more than needed, as near copies among them are left out
-    sample = entries.orderBy(F.xxhash64("key"), "key").limit(4 * n_pivots).select("vector")
+    n_entries = entries.count()
+    n_pivots = int(min(most_pivots, max(64, n_entries // 500)))
+    # more than needed, as near copies among them are left out; the bound on the
+    # hash leaves about twice as many to the one task that takes the first
+    drawn, steps = 4 * n_pivots, 1 << 40
+    order = F.shiftrightunsigned(F.xxhash64("key"), 24)
+    likely = entries.where(order <= min(steps, steps * 2 * drawn // max(n_entries, 1)))
+    sample = likely.orderBy(order, "key").limit(drawn).select("vector")
     sampled = sample.toArrow()["vector"].combine_chunks()
     sizes = pc.list_value_length(sampled).to_numpy(zero_copy_only=False)
     apart = 2 * cosine**2 - 1  # the cosine of twice the angle
@@ -227,8 +238,9 @@ def link_near_vectors(
         .join(links, "entry", "left")
         .join(components.withColumnRenamed("id", "entry"), "entry", "left")
     )
+    least = F.coalesce("component", "entry")
     return rows.join(of_entry, "key", "left").select(
         F.col("id").alias(id_col),
         F.coalesce(F.col("n") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
-        F.coalesce("component", "entry", "id").alias("component_id"),
+        F.when(least.isNull(), F.col("id")).when(least < _MADE_FROM, least).alias("component_id"),
     )

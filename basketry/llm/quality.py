@@ -15,6 +15,8 @@ from math import log2
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketry.llm.columns import put_back, set_aside
+
 #: Frequent function words by language.
 COMMON_WORDS = {
     "de": ("der", "die", "und", "das", "den", "von", "mit", "ist"),
@@ -33,7 +35,7 @@ CLASSES = {
 #: What judging adds to a table.
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "base_failed", "class_distance", "word_distance", "kept",
+    "base_failed", "kept", "class_distance", "word_distance",
 )
 _POSITION_BITS = 30  # no text holds more words than that
 #: Small letters and blanks, most of any text; taken out before classes are counted.
@@ -177,7 +179,8 @@ def judge_quality(
     themselves, and ``kept`` those that pass both. A null text counts as empty.
     Columns of ``docs`` with these names are replaced.
     """
-    df = _add_repeated_words(_with_histograms(docs, text_col))
+    docs, own = set_aside(docs)
+    df = _add_repeated_words(_with_histograms(docs, own.get(text_col, text_col)))
     lines = F.filter(F.split("_text", "\n", -1), lambda t: F.rlike(t, F.lit(r"[^\x20\x09-\x0D]")))
     symbols = 1 + list(CLASSES).index("symbols")
     for name, total in (("_classes", "word_chars"), ("_uses", "n_words")):
@@ -203,4 +206,4 @@ def judge_quality(
     df = df.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
     # a generator keeps filters on the outcome above the measuring, which they would repeat
     others = [c for c in docs.columns if c not in MEASURES]
-    return df.select(*others, F.inline(F.array(F.struct(*MEASURES))))
+    return put_back(df.select(*others, F.inline(F.array(F.struct(*MEASURES)))), own)

@@ -71,9 +71,12 @@ def find_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links and group of every embedding; one of each group is kept."""
+    """Links and group of every embedding; one of each group is kept.
+
+    Embeddings without an id are kept unless their group has one with an id.
+    """
     found = near_vectors.link_near_vectors(read_table(spark, data_dir, "embeddings"))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketry.llm.columns import put_back, set_aside
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -46,6 +48,8 @@ def judge_urls(
     null URLs and those without ``://``, whose host and path are empty. Columns
     of ``pages`` named like the added ones are replaced.
     """
+    pages, own = set_aside(pages)
+    url_col = own.get(url_col, url_col)
     listed = (
         rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IS NOT NULL")
         .select(
@@ -93,8 +97,5 @@ def judge_urls(
         "rule": F.col("_best._rule"),
         "verdict": F.coalesce("_best.verdict", F.lit(default)),
     }
-    return (
-        pages.join(best, F.col(url_col) == F.col("_url"), "left")
-        .withColumns(added)
-        .drop("_url", "_best")
-    )
+    judged = pages.join(best, F.col(url_col) == F.col("_url"), "left").withColumns(added)
+    return put_back(judged.drop("_url", "_best"), own)

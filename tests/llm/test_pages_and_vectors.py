@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from basketry.llm import components, main_text, near_vectors, url_rules
+from basketry.llm import components, main_text, near_vectors, quality, url_rules
 
 RULES = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.com", "/de", "block")]
 
@@ -157,6 +157,30 @@ def test_near_vectors_match_all_pairs(spark, block):
     assert found[1008].component_id == 1007
 
 
+def test_near_vectors_without_or_with_repeated_ids(spark):
+    a, b, c, d = np.eye(4).tolist()
+    rows = [(None, a), (None, a), (5, a), (None, b), (None, b), (7, c), (7, c), (8, d), (None, None)]
+    vectors = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    found = [tuple(r) for r in near_vectors.link_near_vectors(vectors).collect()]
+    expected = [(None, 2, 5)] * 2 + [(5, 2, 5)] + [(None, 1, None)] * 2 + [(7, 1, 7)] * 2 + [(8, 0, 8), (None, 0, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert near_vectors.link_near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_own_columns_survive_clashing_names(spark):
+    names = ["_url", "_best", "_host", "_slot", "_text", "_words", "own_url"]
+    rows = spark.createDataFrame([("http://a.net/x", "<p>text", *names)], ["url", "html", *names])
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    for found in (
+        url_rules.judge_urls(rows, rules),
+        main_text.extract_main_text(rows),
+        quality.judge_quality(rows, [], text_col="html"),
+    ):
+        row = found.first()
+        assert [row[n] for n in names] == names
+        assert [c for c in found.columns if c.startswith("_")] == [n for n in names if n.startswith("_")]
+
+
 def test_links_in_a_large_group_of_near_copies(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(16_000, 32))
