@@ -120,6 +120,11 @@ def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("request_id", "action", "id_tienda", "ok", "errores")
 
 
+def replayed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that ``apply_store_requests`` replayed, with its store's state after it."""
+    return spark.read.parquet(f"{admin_folder(spark, data_dir)}/replay")
+
+
 def store_data_after_admin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-file lines left after all requests, rows loaded twice counted once."""
     apply_store_requests(spark, data_dir)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import insights, messages, rules, segmentation as seg
-from basketry.plans import batch, dashboard, figures, folders, ingest, models, stores
+from basketry.plans import batch, dashboard, figures, folders, history, ingest, models, stores
 from basketry.sources import tables
 from basketry.sources.store_data import ViewLog, open_view
 from basketry.streaming import jobs as streams
@@ -238,3 +238,29 @@ def test_rules_grouped_per_antecedent(spark):
     rows = spark.createDataFrame([(1, 3, 0.2, 0.5, 1.5, 2), (1, 2, 0.1, 0.4, 2.0, 1), (4, 1, 0.1, 0.1, 1.0, 1)], rules.RULE_COLUMNS)
     grouped = {r.antecedent: (r.n_reglas, [x.consequent for x in r.reglas]) for r in rules.rules_by_antecedent(rows).collect()}
     assert grouped == {1: (2, [2, 3]), 4: (1, [1])}
+
+
+def test_history_of_requests_and_uploads(spark, tmp_path):
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    requests = [(1, day(3), "delete", 111, None), (2, day(5), "create", 111, "Otra"), (3, day(4), "create", 150, "Plaza"),
+                (4, day(8), "delete", 150, None), (5, day(9), "delete", 102, None)]
+    folder = _write(spark, str(tmp_path / "data"), requests)
+    arrivals = {  # upload: store, day
+        11: (111, 2),  # deleted with its store
+        12: (111, 3),  # arrives as the store is deleted: refused
+        13: (111, 5), 14: (111, 6),  # the store is there again, empty
+        15: (150, 3),  # not created yet
+        16: (150, 6),  # deleted later
+        17: (102, 1), 18: (133, 7),
+    }
+    lines = [(u, "f", s, day(d), n, f"2023-06-01|{s}|9|1 2") for u, (s, d) in arrivals.items() for n in (1, 2)]
+    spark.createDataFrame(lines, "upload_id bigint, file_name string, target_store int, received_at timestamp, "
+                          "line_no int, value string").write.mode("overwrite").parquet(tables.table_path(folder, "upload_lines"))
+    found = {tuple(r) for r in history.replay_store_operations(spark, folder).collect()}
+    assert found == {
+        ("102_Tran.csv", True, 4, 2, 4, 8), ("107_Tran.csv", True, 1, 0, 0, 0), ("111_Tran.csv", True, 4, 4, 4, 8),
+    }
+    refused = spark.read.parquet(f"{history.history_folder(spark, folder)}/quarantine")
+    assert {(r.upload_id, r.motivo) for r in refused.collect()} == {(u, "store_not_registered") for u in (12, 15, 18)}
