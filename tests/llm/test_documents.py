@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from math import log2, sqrt
 
 import pyarrow as pa
 import pytest
@@ -96,6 +97,62 @@ def test_quality_measures_match_plain_python(spark, made_up):
     assert quality.judge_quality(made_up.limit(0), []).count() == 0
 
 
+def histograms(text, listed):
+    """Shares of the character classes and of the listed words, all others last."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    classes = [len(re.findall(p.replace(r"\p{Lu}", "[A-Z]"), text)) for p in quality.CLASSES.values()]
+    classes = [max(0, sum(map(len, words)) - sum(classes)), *classes]
+    uses = Counter(text.lower().split())
+    uses = [uses[w] for w in listed]
+    uses.append(len(words) - sum(uses))
+    return [[n / sum(counts) for n in counts] for counts in (uses, classes)]
+
+
+def jensen_shannon(p, q):
+    def half(a, b):
+        return sum(x * log2(2 * x / (x + y)) for x, y in zip(a, b) if x) / 2
+
+    return sqrt(max(0.0, half(p, q) + half(q, p)))
+
+
+def test_quality_distances_match_plain_python(spark):
+    rng = random.Random(5)
+    # made up for the test: two languages that share some of their common words
+    words = {"aa": ["ka", "lo", "mi", "the"], "bb": ["the", "su", "re", "mi", "Mi"]}
+    rows = [
+        (i, " ".join(rng.choice(words[lang]) if rng.random() < 0.6 else f"{rng.randrange(10**6)}," for _ in range(150)), lang)
+        for i, lang in enumerate(["aa", "bb"] * 5)
+    ]
+    docs = spark.createDataFrame([*rows, (10, None, "aa"), (11, "ka lo", None), (12, "", "cc")], "doc_id long, text string, lang string")
+    listed = ["ka", "lo", "mi", "re", "su", "the"]
+    whole = [histograms(" ".join(t for _, t, lang in rows if lang == name), listed) for name in ("aa", "bb")]
+    references = quality.language_references(docs)
+    assert [r.lang for r in references] == ["aa", "bb"]
+    assert all(sorted(r.words) == listed for r in references)
+    found = {r.doc_id: r for r in quality.judge_quality(docs, references).collect()}
+    for doc_id, text, _ in rows:
+        own = histograms(text, listed)
+        nearest = min([jensen_shannon(a, b) for a, b in zip(own, theirs)] for theirs in whole)
+        assert [found[doc_id].word_distance, found[doc_id].class_distance] == pytest.approx(nearest, abs=1e-9)
+    assert all(found[i].word_distance is None for i in (10, 11, 12))
+    assert quality.language_references(docs.limit(0)) == []
+    numbers = spark.createDataFrame([(1, "12 34 " * 60, "aa")], docs.schema)  # no common word at all
+    assert quality.judge_quality(numbers, quality.language_references(numbers)).first().word_distance == 0
+
+
+def test_quality_refuses_made_up_words(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    references = quality.language_references(docs)
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("aeinorst", k=rng.randrange(2, 9))) + "x" for _ in range(200)) for _ in range(5)]
+    invented = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not any(r.kept or r.base_failed for r in quality.judge_quality(invented, references).collect())
+    good = read_table(spark, medium_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    judged = quality.judge_quality(docs.join(good, "doc_id", "left_semi"), references).where("n_words >= 100")
+    share = judged.agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert share > 0.99
+
+
 def test_quality_refuses_text_full_of_symbols(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     references = quality.language_references(docs)
