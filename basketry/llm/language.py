@@ -27,6 +27,7 @@ FAMILIES = {
     "sk": "slavic", "sl": "slavic", "sr": "slavic", "uk": "slavic",
     "et": "uralic", "fi": "uralic", "hu": "uralic",
 }
+_DRAWS = 1 << 50  # values of the hash that draws a sample; far more than there are rows
 _BUCKETS = 4096
 #: Characters looked at together; a longer text is cut at a word end.
 _BLOCK = 1 << 20
@@ -165,7 +166,7 @@ def train_languages(
     share = F.create_map(
         *[F.lit(v) for r in counts for v in (r["lang"], min(1.0, per_language / r["count"]))]
     )
-    drawn = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < share[F.col(lang_col)] * 1_000_000
+    drawn = F.pmod(F.xxhash64(F.col(id_col)), F.lit(_DRAWS)) < share[F.col(lang_col)] * _DRAWS
 
     @arrow_udf("binary")
     def vector(texts: pa.Array) -> pa.Array:

@@ -23,6 +23,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (5, 7)
 #: Standard errors by which a stem's use must differ to become a feature.
 _SURPRISING = 5.0
+_DRAWS = 1 << 50  # values of the hash that draws a sample; far more than there are rows
 
 
 def stems(text: str) -> set[str]:
@@ -118,7 +119,7 @@ def train_toxicity(
         .join(F.broadcast(positive), F.col(id_col) == F.col("_positive"), "left")
         .select(
             F.col("_positive").isNotNull().cast("int").alias("p"),
-            (F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000).cast("int").alias("u"),
+            (F.pmod(draw, F.lit(_DRAWS)) < share * _DRAWS).cast("int").alias("u"),
             distinct.alias("words"),
         )
         .where("p + u > 0")
