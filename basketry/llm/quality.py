@@ -205,16 +205,21 @@ def _add_distances(df: DataFrame, references: list[LanguageReference], compared:
     classes = F.transform("_classes", lambda c, i: F.struct(i.alias("at"), (c / F.col("_chars")).alias("share")))
     df = df.withColumns({"_common": F.when(compared, common), "_chars": F.when(compared, chars)})
     df = df.withColumns({"_uses": F.concat(uses, F.array(others)), "_kinds": classes})
-    nearest = F.array_min(
-        F.transform(
-            languages,
-            lambda r: F.struct(
-                _distance(F.col("_uses"), r["words"]).alias("word_distance"),
-                _distance(F.col("_kinds"), r["classes"]).alias("class_distance"),
-            ),
+
+    def nearest(own: Column) -> Column:
+        return F.array_min(
+            F.transform(
+                languages,
+                lambda r: F.struct(
+                    _distance(own["_uses"], r["words"]).alias("word_distance"),
+                    _distance(own["_kinds"], r["classes"]).alias("class_distance"),
+                ),
+            )
         )
-    )
-    df = df.withColumn("_nearest", F.when(compared, nearest))
+
+    # an array of one histogram, as Spark would otherwise count the words again for every language
+    found = F.transform(F.array(F.struct("_uses", "_kinds")), nearest)[0]
+    df = df.withColumn("_nearest", F.when(compared, found))
     return df.withColumns({name: F.col("_nearest")[name] for name in ("word_distance", "class_distance")})
 
 
