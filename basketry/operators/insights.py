@@ -4,12 +4,16 @@ segments buy, larger association rules, and a forecast of daily tickets."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.aggregates import category_set
+from basketry.operators.catalog import MAX_CATEGORY, MIN_CATEGORY
 
 MIN_SUPPORT = 0.02
 RULE_SCHEMA = "antecedentes array<int>, consecuente int, n_canastas bigint, support double, confidence double, lift double"
@@ -87,21 +91,60 @@ def segment_categories(units: DataFrame, segments: DataFrame, categories: DataFr
     )
 
 
+def _count_sets(baskets: DataFrame, sets: list[int]) -> DataFrame:
+    """How many baskets contain each of the sets: ``bits`` and ``n_set``.
+
+    ``baskets`` has a category set and its number of baskets a row. Each task returns one row a set.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            basket, n = (column.to_numpy() for column in batch.columns)
+            for i, bits in enumerate(sets):
+                found[i] += n[(basket & bits) == bits].sum()
+        yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(found)], ["bits", "n"])
+
+    return baskets.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n_set"))
+
+
+def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """Every set of categories that at least ``least`` baskets contain: ``bits`` and ``n_set``.
+
+    Equal baskets are counted once with their number. Sets grow by one category a round,
+    and a set is counted only if all its parts were frequent. Only the frequent sets
+    come to the driver.
+    """
+    counted = baskets.groupBy(category_set("categorias").alias("basket")).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    found: dict[int, int] = {}
+    sets = [1 << c for c in range(MIN_CATEGORY, MAX_CATEGORY + 1)]
+    try:
+        while sets:
+            frequent = {r.bits: r.n_set for r in _count_sets(counted, sets).where(F.col("n_set") >= least).collect()}
+            found |= frequent
+            single = [s for s in found if s.bit_count() == 1]
+            larger = {s | one for s in frequent for one in single if one > s}
+            sets = [s for s in larger if all(s ^ one in frequent for one in single if s & one)]
+    finally:
+        counted.unpersist()
+    return baskets.sparkSession.createDataFrame(list(found.items()), "bits long, n_set long")
+
+
 def mine_category_rules(
     baskets: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = 0.08, min_baskets: int = 100
 ) -> DataFrame:
     """Rules from every frequent set of categories to one more category.
 
-    MLlib's FP-growth finds the frequent sets; both thresholds are then checked on
-    whole numbers. No rules from fewer than ``min_baskets`` baskets.
+    Both thresholds are checked on whole numbers. No rules from fewer than
+    ``min_baskets`` baskets.
     """
     n = baskets.count()
     if n < min_baskets:
         return baskets.sparkSession.createDataFrame([], RULE_SCHEMA)
-    # a little lower, as the miner rounds the least count itself
-    model = FPGrowth(itemsCol="categorias", minSupport=min_support * (1 - 1e-9), minConfidence=0.0).fit(baskets)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("n_set"))
-    sets = sets.where(F.col("n_set") * 10_000 >= F.lit(round(min_support * 10_000) * n))
+    least = -(-round(min_support * 10_000) * n // 10_000)  # rounded up
+    items = F.expr("filter(sequence(1, 50), c -> getbit(bits, c) = 1)").alias("items")
+    sets = frequent_sets(baskets, max(1, least)).select(items, "n_set")
     split = sets.where(F.size("items") > 1).select(
         "n_set", F.explode("items").alias("consecuente"), "items"
     ).withColumn("antecedentes", F.array_remove("items", F.col("consecuente")))
