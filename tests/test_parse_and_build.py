@@ -194,3 +194,24 @@ def test_rules_rank_and_recommendations_exclude_bought(spark):
     assert recs[(7, 2)].rango == 1 and recs[(7, 3)].rango == 2  # tie broken by consequent
     assert (8, 2) not in recs and (8, 1) not in recs
     assert recs[(8, 3)].score == pytest.approx(1.6)  # 2.0*0.5 + 1.5*0.4
+
+
+def test_units_stay_on_the_row_of_their_ticket(spark, odd_lines, small_map):
+    classified = parse.classify_lines(odd_lines)
+    resolved = tickets.resolve_tickets(classified, small_map)
+    joined = tickets.resolve_tickets(classified, small_map, max_rows=0)  # more products than may be looked up
+
+    def rows(df):
+        return sorted(str((r.source_file, r.line_no, r.value, r.motivo, r.fecha, sorted(r.unidades))) for r in df.collect())
+
+    assert rows(resolved) == rows(joined)
+    units = tickets.resolve_units(classified.where("motivo IS NULL"), small_map)
+    for one_row, grouped in (
+        (tickets.unit_rows(resolved), units),
+        (tickets.resolved_baskets(resolved), tickets.tickets_with_baskets(units)),
+        (tickets.resolved_category_units(resolved), tickets.ticket_category_units(units)),
+    ):
+        assert sorted(map(tuple, one_row.select(grouped.columns).collect())) == sorted(map(tuple, grouped.collect()))
+    # the tables of tickets need no grouping of unit rows
+    plan = tickets.resolved_baskets(resolved)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # loaded-twice lines
