@@ -215,3 +215,16 @@ def test_units_stay_on_the_row_of_their_ticket(spark, odd_lines, small_map):
     # the tables of tickets need no grouping of unit rows
     plan = tickets.resolved_baskets(resolved)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1  # loaded-twice lines
+
+
+def test_recommendations_need_no_row_per_bought_category(spark):
+    rule_rows = spark.createDataFrame(
+        [(1, 3, 0.1234, 1.1111), (2, 4, 0.1234, 1.1111), (50, 3, 0.5, 0.0001), (1, 50, 0.3, 0.5)],
+        "antecedent int, consequent int, confidence double, lift double",
+    )
+    names = spark.createDataFrame([(3, "c3"), (4, "c4")], "id_categoria int, nombre_categoria string")
+    history = spark.createDataFrame([(7, [1]), (7, [2, 1]), (8, [49]), (9, [])], "id_cliente bigint, categorias array<int>")
+    got = rules.recommend_for_clients(history, rule_rows, names, n=2)
+    # 0.15 first, then two equal scores of which the lower category stays
+    assert sorted(map(tuple, got.collect())) == [(7, 1, 50, None, 0.15), (7, 2, 3, "c3", 0.137)]
+    assert "explode(" not in got._jdf.queryExecution().optimizedPlan().toString()
