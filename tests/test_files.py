@@ -41,3 +41,15 @@ def test_category_product_and_registry_files(spark, tmp_path):
     files.write_registry_file(reg, str(tmp_path / "out"))
     again = files.read_registry_file(spark, str(tmp_path / "out" / "*.json"))
     assert sorted(tuple(r) for r in again.collect()) == [(111, "Norte"), (140, None)]
+
+
+def test_store_file_in_parts_is_numbered_as_one_file(spark, tmp_path):
+    lines = [f"line {i}" for i in range(10)]
+    folder = tmp_path / "102_Tran.csv"
+    folder.mkdir()
+    for part, text in (("part-00001-x.txt", lines[4:]), ("part-00000-x.txt", lines[:4])):
+        (folder / part).write_text("\n".join(text) + "\n")
+    (tmp_path / "103_Tran.csv").write_text("first\nsecond\n")
+    got = {(r.source_file, r.line_no): r.value for r in files.read_ticket_files(spark, str(tmp_path)).collect()}
+    expected = {("102_Tran.csv", i + 1): line for i, line in enumerate(lines)}
+    assert got == expected | {("103_Tran.csv", 1): "first", ("103_Tran.csv", 2): "second"}
