@@ -40,6 +40,8 @@ _PIECE_TYPES = [pa.int64()] * 6 + [pa.binary()]
 _PIECE_NAMES = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 #: Pieces per Arrow batch sent back to Spark (at most 8 KB of ids each).
 _BATCH = 2_000
+#: Encoded units a worker keeps. A million took 64 MB more and were no faster.
+_CACHED_UNITS = 300_000
 _BYTES = 4  # ids are little-endian unsigned 32-bit integers
 
 _encoders: dict[int, ByteEncoder] = {}
@@ -69,7 +71,7 @@ class ByteEncoder:
         byte = {s: b for b, s in enumerate(byte_symbols())}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in self.special}
         fast = Encoding("bytes", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.units = UnitCache(lambda unit: array("I", fast.encode_ordinary(unit_text(unit))).tobytes())
+        self.units = UnitCache(lambda unit: array("I", fast.encode_ordinary(unit_text(unit))).tobytes(), _CACHED_UNITS)
 
     def encode(self, text: str) -> bytes:
         units = None if any(s in text for s in self.special) else split_units(text)

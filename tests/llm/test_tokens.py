@@ -121,3 +121,8 @@ def test_digests_of_ids_and_decoded_texts(spark, small_dir):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def test_packing_workers_keep_few_encoded_units():
+    encoder = packing.ByteEncoder(read_tokenizer(tokenizer_path(BYTE_BPE)))
+    assert encoder.units.limit <= 300_000
