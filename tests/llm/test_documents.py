@@ -78,6 +78,16 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, a), (3, b), (None, c), (4, None), (5, d)])
 
 
+def test_texts_are_shuffled_once_to_keep_one_of_each_group(spark, capsys):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string")
+    corpus_pipeline.keep_one_of_near_copies(spark, docs, "").explain("formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*text#", plan)
+    assert len(moved) == 1
+
+
 def test_quality_measures_match_plain_python(spark, made_up):
     references = quality.language_references(made_up)
     rows = quality.judge_quality(made_up, references).collect()
