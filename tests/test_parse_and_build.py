@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.functions import text
 from basketry.operators import aggregates, catalog, parse, rules, tickets
 
 RAW_SCHEMA = "source_file string, line_no bigint, value string"
@@ -217,6 +218,24 @@ def test_units_stay_on_the_row_of_their_ticket(spark, odd_lines, small_map):
     assert plan.count("Aggregate") == 1  # loaded-twice lines
 
 
+def test_items_are_looked_up_from_the_text_of_their_field(spark, small_map):
+    # made up for the test: every white space between items, and tokens at the edge of BIGINT
+    fields = [f"7{c}50{c}{c}700{c}" for c in text.WHITESPACE_CHARS]
+    fields += ["", " ", "0 00 0007 +7 -7 7.0 7a \u200b7 7\n", "9223372036854775807 9223372036854775808 00000000000000000000050", "\u0667 \uff15"]
+    rows = [("102_Tran.csv", i, f"2024-01-05|{store}|9|{f}") for i, (store, f) in enumerate((s, f) for s in (102, 103) for f in fields)]
+    classified = parse.classify_lines(spark.createDataFrame(rows, "source_file string, line_no bigint, value string"))
+    resolved = tickets.resolve_tickets(classified, small_map)
+    joined = tickets.resolve_tickets(classified, small_map, max_rows=0)
+
+    def units(df):
+        return {r.line_no: sorted(r.unidades) for r in df.collect()}
+
+    assert units(resolved) == units(joined)
+    assert len(units(resolved)) == 2 * len(fields)
+    # no expression that Spark interprets for each item
+    assert "lambdafunction" not in resolved._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_need_no_row_per_bought_category(spark):
     rule_rows = spark.createDataFrame(
         [(1, 3, 0.1234, 1.1111), (2, 4, 0.1234, 1.1111), (50, 3, 0.5, 0.0001), (1, 50, 0.3, 0.5)],
