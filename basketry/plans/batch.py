@@ -1,7 +1,7 @@
 """Batch jobs over one data folder, each returning a DataFrame.
 
 Every job takes ``(spark, data_dir)``. Jobs over the built tables read them
-from the warehouse, building it first when it is missing; the source-level
+from the warehouse, which makes missing ones first; the source-level
 jobs (parsing, dimensions) run straight from the input tables.
 """
 
@@ -89,7 +89,7 @@ def meta_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, units and distinct clients per store, all data."""
-    return aggregates.store_distribution(_table(spark, data_dir, "por_tx"))
+    return aggregates.store_distribution(_table(spark, data_dir, "por_cliente"))
 
 
 def avg_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:

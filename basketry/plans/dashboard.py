@@ -1,6 +1,6 @@
 """Dashboard jobs: each takes ``(spark, data_dir)`` and an optional filter.
 
-They read the built tables (building them first when missing) and apply the
+They read the built tables (making those first that are missing) and apply the
 store and date filter; :func:`dashboard_payload` returns all ten result sets
 of one filter together.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import text
 from basketry.operators import aggregates, catalog, parse, rules, tickets
+from basketry.plans import batch, build
 
 RAW_SCHEMA = "source_file string, line_no bigint, value string"
 CATALOG_SCHEMA = "row_no bigint, sku string, categoria string"
@@ -247,3 +248,23 @@ def test_recommendations_need_no_row_per_bought_category(spark):
     # 0.15 first, then two equal scores of which the lower category stays
     assert sorted(map(tuple, got.collect())) == [(7, 1, 50, None, 0.15), (7, 2, 3, "c3", 0.137)]
     assert "explode(" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_job_makes_only_the_tables_it_reads(spark, tmp_path):
+    # Made-up tickets of two days in two ISO weeks.
+    rows = [("102_Tran.csv", 1, "2023-05-14|102|7|5 10 10"), ("102_Tran.csv", 2, "2023-05-15|102|7|5"),
+            ("102_Tran.csv", 3, "2023-05-15|102|8|6"), ("103_Tran.csv", 1, "2023-05-15|103|7|x")]
+    lines(spark, rows).write.parquet(f"{tmp_path}/ticket_text.parquet")
+    spark.createDataFrame([(1, "sku", "categoria")], CATALOG_SCHEMA).write.parquet(f"{tmp_path}/product_catalog.parquet")
+    spark.createDataFrame([(5, "Pan")], "id_categoria int, nombre_categoria string").write.parquet(f"{tmp_path}/category_names.parquet")
+    folder = str(tmp_path)
+    assert [r.n_transacciones for r in batch.valley_days(spark, folder).collect()] == [1, 2]
+    wh = build.warehouse_for(spark, folder)
+    assert [name for name in [*build.TABLE_ORDER, *build.EXTRA_TABLES] if wh.written(name)] == ["por_dia"]
+    jobs = [batch.por_tx, batch.canastas, batch.ticket_units, batch.ticket_category_units, batch.por_semana, batch.meta_summary]
+    before = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+    assert not wh.ready() and not wh.written("lines")
+    counts = {r.tabla: r.filas for r in batch.build_aggregates(spark, folder).collect()}
+    assert counts == {"lines": 5, "por_dia": 2, "por_semana": 2, "por_categoria": 4, "por_cliente": 2, "por_tx": 3, "canastas": 3, "meta": 1}
+    assert wh.ready() and wh.written("lines")
+    assert before == [sorted(map(str, job(spark, folder).collect())) for job in jobs]
