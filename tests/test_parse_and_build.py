@@ -250,6 +250,19 @@ def test_recommendations_need_no_row_per_bought_category(spark):
     assert "explode(" not in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rules_read_baskets_once_without_a_row_per_pair(spark):
+    baskets = spark.createDataFrame([([1, 2, 50],), ([1, 2],), ([2, 50],)], "categorias array<int>")
+    got = rules.train_rules(baskets, min_baskets=3)
+    found = {(r.antecedent, r.consequent): (r.support, r.confidence, r.lift) for r in got.collect()}
+    assert found == {
+        (1, 2): (0.6667, 1.0, 1.0), (2, 1): (0.6667, 0.6667, 1.0), (2, 50): (0.6667, 0.6667, 1.0),
+        (50, 2): (0.6667, 1.0, 1.0), (1, 50): (0.3333, 0.5, 0.75), (50, 1): (0.3333, 0.5, 0.75),
+    }
+    assert rules.train_rules(baskets, min_baskets=4).count() == 0
+    plan = rules.train_rules(baskets)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "arrays_zip" not in plan and "flatten" not in plan
+
+
 def test_a_job_makes_only_the_tables_it_reads(spark, tmp_path):
     # Made-up tickets of two days in two ISO weeks.
     rows = [("102_Tran.csv", 1, "2023-05-14|102|7|5 10 10"), ("102_Tran.csv", 2, "2023-05-15|102|7|5"),
