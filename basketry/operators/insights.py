@@ -163,18 +163,40 @@ def mine_category_rules(
     )
 
 
-def backtest_recommendations(recommended: DataFrame, later: DataFrame) -> DataFrame:
-    """How often clients with ``later`` baskets bought what was recommended, per rank."""
-    bought = later.groupBy("id_cliente").agg(F.bit_or(category_set("categorias")).alias("bits"))
-    hit = F.expr("getbit(bits, id_categoria)")
+def past_and_later(baskets: DataFrame, cut: dt.date) -> DataFrame:
+    """Clients with baskets both before a date and from it on: ``bits`` and ``later``, the
+    categories of each time.
+
+    Both are united in one grouping, so a client's baskets are never joined.
+    """
+    past = F.col("fecha") < F.lit(cut)
+    clients = baskets.select("id_cliente", past.alias("past"), category_set("categorias").alias("bits")).groupBy("id_cliente").agg(
+        F.bit_or(F.when(F.col("past"), F.col("bits"))).alias("bits"),
+        F.bit_or(F.when(~F.col("past"), F.col("bits"))).alias("later"),
+    )
+    return clients.where("bits IS NOT NULL AND later IS NOT NULL")
+
+
+def hits_by_rank(recommended: DataFrame) -> DataFrame:
+    """How often clients bought ``later`` what was recommended, per rank."""
+    hit = F.expr("getbit(later, id_categoria)")
     return (
-        recommended.join(bought, "id_cliente")
-        .groupBy("rango")
+        recommended.groupBy("rango")
         .agg(F.count(F.lit(1)).alias("n_recomendaciones"), F.sum(hit).cast("bigint").alias("n_aciertos"))
         .select("*", (F.col("n_aciertos") / F.col("n_recomendaciones")).alias("precision"))
     )
 
 
+def backtest_recommendations(recommended: DataFrame, later: DataFrame) -> DataFrame:
+    """How often clients with ``later`` baskets bought what was recommended, per rank.
+
+    For recommendations from elsewhere; with the clients' own baskets at hand,
+    :func:`past_and_later` saves the join.
+    """
+    bought = later.groupBy("id_cliente").agg(F.bit_or(category_set("categorias")).alias("later"))
+    return hits_by_rank(recommended.join(bought, "id_cliente"))
+
+
 def forecast_store_tickets(por_dia: DataFrame, lo: dt.date, days: int = FORECAST_DAYS) -> DataFrame:
     """Daily tickets of each store from ``lo`` on: a weighted mean of the same
     weekday in the weeks before, later weeks counting more.

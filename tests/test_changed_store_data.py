@@ -223,6 +223,14 @@ def test_later_tickets_do_not_change_past_recommendations(spark):
     assert rows == [(1, 2, 1, 0.5), (2, 1, 0, 0.0)]
 
 
+def test_past_and_later_baskets_are_told_apart_in_one_grouping(spark):
+    cut = dt.date(2024, 3, 1)
+    rows = [(1, cut - dt.timedelta(days=1), [5]), (1, cut, [6, 7]), (1, cut, [9]), (2, cut, [5]), (3, dt.date(2024, 1, 1), [5])]
+    found = insights.past_and_later(spark.createDataFrame(rows, "id_cliente bigint, fecha date, categorias array<int>"), cut)
+    assert list(map(tuple, found.collect())) == [(1, 1 << 5, 1 << 6 | 1 << 7 | 1 << 9)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecast_ignores_what_comes_later(spark):
     lo = dt.date(2024, 6, 3)
     past = [(102, lo - dt.timedelta(days=d), 10 if d % 7 else 24) for d in range(1, 60)]
