@@ -159,6 +159,16 @@ def test_ingest_stream_resumes_without_loss_or_repeat(spark, small_dir, tmp_path
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
 
+def test_checks_of_a_micro_batch_read_written_steps(spark, small_dir, tmp_path):
+    """No check repeats the checks before it."""
+    uploads = spark.read.parquet(os.path.join(small_dir, "upload_lines.parquet"))
+    registered = spark.createDataFrame([(102,), (103,)], "id_tienda int")
+    steps = streams._validated(spark, uploads, registered, str(tmp_path), 7)
+    for name, step in zip(("inferred", "checked", "report"), steps, strict=True):
+        files = step.inputFiles()
+        assert files and all(f"{tmp_path}/checks/{name}/batch_id=7/" in f for f in files)
+
+
 def test_incremental_por_dia_equals_batch(spark, small_dir, tmp_path):
     schema = spark.read.parquet(os.path.join(small_dir, "ticket_text.parquet")).schema
     landing = _landing(tmp_path, small_dir, "ticket_text", ["source_file", "line_no"], "source_file")
