@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,3 +283,24 @@ def test_a_job_makes_only_the_tables_it_reads(spark, tmp_path):
     assert counts == {"lines": 5, "por_dia": 2, "por_semana": 2, "por_categoria": 4, "por_cliente": 2, "por_tx": 3, "canastas": 3, "meta": 1}
     assert wh.ready() and wh.written("lines")
     assert before == [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+
+
+def test_only_lines_near_copies_are_moved(spark):
+    """Made-up lines: copies lie next to each other, far apart and in blocks of line numbers with gaps."""
+    rows = [("102_Tran.csv", n, f"line {n}") for n in range(1, 3000, 3)]
+    rows += rows[40:43] + rows[900:901] * 2 + [("103_Tran.csv", 1, "other file"), (None, None, "no place"), (None, None, "no place")]
+    raw = spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+    raw = raw.repartition(2 * spark.sparkContext.defaultParallelism)
+    assert {tuple(r) for r in parse.copied_blocks(raw).collect()} == {
+        ("102_Tran.csv", n // 16) for _, n, _ in rows[40:43] + rows[900:901]} | {(None, None)}
+    for most in (parse.MAX_COPIED_BLOCKS, 0):
+        got = [tuple(r) for r in parse.dedupe_stored_lines(raw, most).collect()]
+        assert len(got) == len(set(got)) and set(got) == set(rows)
+
+
+def test_last_item_before_a_carriage_return_is_read():
+    """Made-up item field, followed in memory by the middle of a character."""
+    text = b"12 34\r"
+    ends = pa.py_buffer(struct.pack("<2i", 0, len(text)))
+    items = pa.StringArray.from_buffers(1, ends, pa.py_buffer(text + b"\x80" * 8))
+    assert tickets._tokens(items).to_pylist() == [["12", "34"]]
